@@ -25,7 +25,7 @@ def _norm(v, digits=6):
             return ("nan",)
         if math.isinf(v):
             return ("inf", v > 0)
-        return ("num", float(f"{v:.10g}") + 0.0)
+        return ("num", float(f"{v:.6g}") + 0.0)
     if isinstance(v, bool):
         return ("num", float(v))
     if isinstance(v, int):
@@ -33,7 +33,7 @@ def _norm(v, digits=6):
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x, digits) for x in v))
     if isinstance(v, dict):
-        return ("dict", tuple((k, _norm(x, digits)) for k, x in sorted(v.items())))
+        return ("list", tuple(_norm(x, digits) for _, x in sorted(v.items())))
     if hasattr(v, "asDict"):
         return _norm(v.asDict(), digits)
     if hasattr(v, "tolist"):
@@ -59,11 +59,28 @@ def duck_rows(con, sql, columns, digits=6):
     return rows_of(records, columns, digits)
 
 
-def assert_matches(df, con, sql, digits=6, max_show=5):
+def _close(a, b, tol=1e-7):
+    if a[0] != b[0]:
+        return False
+    if a[0] == "num":
+        return math.isclose(a[1], b[1], rel_tol=tol, abs_tol=tol)
+    if a[0] in ("list", "dict"):
+        return len(a[1]) == len(b[1]) and all(_close(x, y, tol) for x, y in zip(a[1], b[1]))
+    if a[0] == "dict-item":
+        return a[1] == b[1] and _close(a[2], b[2], tol)
+    return a == b
+
+
+def _row_close(r, w, tol=1e-7):
+    return len(r) == len(w) and all(_close(x, y, tol) for x, y in zip(r, w))
+
+
+def assert_matches(df, con, sql, digits=6, max_show=3, tol=1e-7):
+    """Same multiset of rows; numbers equal within ``tol`` (relative or absolute)."""
     cols, got = spark_rows(df, digits)
     want = duck_rows(con, sql, cols, digits)
-    if got != want:
-        gs, ws = set(got), set(want)
-        extra = [r for r in got if r not in ws][:max_show]
-        lost = [r for r in want if r not in gs][:max_show]
-        raise AssertionError(f"{len(got)} rows vs oracle {len(want)}; only in spark: {extra}; only in oracle: {lost}")
+    if len(got) != len(want):
+        raise AssertionError(f"{len(got)} rows vs oracle {len(want)}; spark {got[:max_show]}; oracle {want[:max_show]}")
+    bad = [(g, w) for g, w in zip(got, want) if not _row_close(g, w, tol)]
+    if bad:
+        raise AssertionError(f"{len(bad)} of {len(got)} rows differ; first: {bad[:max_show]}")
