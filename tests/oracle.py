@@ -6,6 +6,8 @@ import glob
 import math
 import os
 
+import decimal
+
 import duckdb
 
 
@@ -20,6 +22,8 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits=6):
     if v is None:
         return ("null",)
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
