@@ -36,6 +36,8 @@ class Standardize:
         self.group_by = list(group_by)
 
     def fit(self, df: DataFrame) -> "StandardizeModel":
+        if not self.cols:
+            return StandardizeModel([], self.group_by, None)
         aggs = []
         for c in self.cols:
             v = F.when(is_finite(c), F.col(c).cast("double"))
@@ -52,6 +54,12 @@ class StandardizeModel:
 
     def moments(self) -> DataFrame:
         """Long table: group..., measure, n, mean, sd, divisor."""
+        if not self.cols:
+            from pyspark.sql import SparkSession
+            spark = SparkSession.getActiveSession()
+            fields = ", ".join(f"{g} string" for g in self.group_by)
+            head = f"{fields}, " if fields else ""
+            return spark.createDataFrame([], head + "measure string, n bigint, mean double, sd double, divisor double")
         parts = [
             F.struct(F.lit(c).alias("measure"), F.col(f"{c}__n").alias("n"), F.col(f"{c}__mean").alias("mean"),
                      F.col(f"{c}__sd").alias("sd")) for c in self.cols
@@ -72,6 +80,8 @@ class StandardizeModel:
         return out
 
     def transform(self, df: DataFrame, finite_only: bool = True) -> DataFrame:
+        if not self.cols:
+            return df
         targets = set(self.cols)
         scaled = {}
         for c in self.cols:

@@ -30,7 +30,7 @@ _KEY = "__key"
 
 
 def _dot(feats: Column, w: Sequence[float]) -> Column:
-    out = None
+    out = F.lit(0.0) if not w else None
     for i, wi in enumerate(w):
         term = F.element_at(feats, i + 1) * F.lit(float(wi))
         out = term if out is None else out + term
@@ -38,7 +38,7 @@ def _dot(feats: Column, w: Sequence[float]) -> Column:
 
 
 def _distance(a: Column, b: Column, dim: int) -> Column:
-    sq = None
+    sq = F.lit(0.0) if dim == 0 else None
     for i in range(1, dim + 1):
         d = F.element_at(a, i) - F.element_at(b, i)
         sq = d * d if sq is None else sq + d * d
@@ -47,6 +47,8 @@ def _distance(a: Column, b: Column, dim: int) -> Column:
 
 def principal_axis(points: DataFrame, feats: str, dim: int) -> list[float]:
     """Leading eigenvector of the feature covariance, from one aggregation of d + d^2 sums."""
+    if dim == 0:
+        return []
     x = [F.element_at(feats, i + 1) for i in range(dim)]
     aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(x[i]).alias(f"s{i}") for i in range(dim)]
     aggs += [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(dim) for j in range(i, dim)]
@@ -67,6 +69,8 @@ def principal_axis(points: DataFrame, feats: str, dim: int) -> list[float]:
 
 
 def random_axes(dim: int, count: int, seed: int) -> list[list[float]]:
+    if dim == 0:
+        return [[] for _ in range(count)]
     rng = np.random.default_rng(seed)
     axes = rng.normal(size=(count, dim))
     axes /= np.linalg.norm(axes, axis=1, keepdims=True)

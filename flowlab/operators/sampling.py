@@ -100,10 +100,12 @@ def split_stratified(df: DataFrame, group_by: Sequence[str], label: str, key: Se
 def downsample_stratified(df: DataFrame, group_by: Sequence[str], label: str, key: Sequence[str],
                           keep: float = 0.01, seed: int = 1337) -> DataFrame:
     """Keep the test side of a stratified split with test_size = keep: a small sample with label shares kept."""
-    return split_stratified(df, group_by, label, key, keep, seed).filter(F.col("split") == "test").drop("split")
+    return split_stratified(df, group_by, label, key, keep, seed, split="__keep").filter(
+        F.col("__keep") == "test").drop("__keep")
 
 
 def keep_exact(df: DataFrame, group_by: Sequence[str], key: Sequence[str], keep: float, seed: int = 1337,
                purpose: str = "keep") -> DataFrame:
     """Keep exactly ceil(keep * size) rows of each group, chosen by seeded hash."""
-    return split_random(df, group_by, key, keep, seed, purpose).filter(F.col("split") == "test").drop("split")
+    return split_random(df, group_by, key, keep, seed, purpose, split="__keep").filter(
+        F.col("__keep") == "test").drop("__keep")

@@ -77,3 +77,14 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of one Parquet table in a folder of tables."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def cut_lineage(df):
+    """Materialize a DataFrame in the shared checkpoint folder and continue from the stored copy.
+
+    Long pipelines reuse intermediate results in several branches; storing them
+    once keeps the plan small and lets a lost executor's work be re-read rather
+    than recomputed from the raw scan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
