@@ -94,3 +94,18 @@ def numeric_columns(schema: T.StructType, exclude: tuple[str, ...] | list[str] =
 
 def floating_columns(schema: T.StructType) -> set[str]:
     return {f.name for f in schema.fields if isinstance(f.dataType, FLOATING_TYPES)}
+
+
+def clean_text(c: str | Column) -> Column:
+    """White space removed at both ends (tabs and Unicode spaces too), then lower-cased."""
+    return F.lower(F.regexp_replace(col_of(c), r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+
+
+def replace_pattern(c: str | Column, pattern: str, text: str) -> Column:
+    """Every match of a regular expression replaced by ``text``."""
+    return F.regexp_replace(col_of(c), pattern, text)
+
+
+def replace_substring(c: str | Column, old: str, new: str) -> Column:
+    """Every literal occurrence of ``old`` replaced by ``new`` (no pattern syntax)."""
+    return F.replace(col_of(c), F.lit(old), F.lit(new))

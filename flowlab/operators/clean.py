@@ -189,3 +189,25 @@ def all_finite(cols: Sequence[str], df: DataFrame) -> Column:
 
 def is_floating(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, FLOATING_TYPES)
+
+
+def select_features(df: DataFrame, label: str, key: Sequence[str] = (), exclude: Sequence[str] = ()) -> DataFrame:
+    """Key, numeric feature columns in table order, then the label; the label stays on its row."""
+    skip = {label, *key, *exclude}
+    features = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in skip]
+    return df.select(*key, *features, label)
+
+
+def attach_columns(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Columns of ``right`` attached to the rows of ``left`` by key (never by position)."""
+    return left.join(right, on=list(key), how=how)
+
+
+def union_all(frames: Sequence[DataFrame], rank: str = "source_rank") -> DataFrame:
+    """Tables appended by column name, duplicates kept; ``rank`` records each row's table in list order."""
+    if not frames:
+        raise ValueError("nothing to append")
+    out = frames[0].withColumn(rank, F.lit(0))
+    for i, frame in enumerate(frames[1:], start=1):
+        out = out.unionByName(frame.withColumn(rank, F.lit(i)), allowMissingColumns=True)
+    return out

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlab.functions.columns import is_finite, log_magnitude, numeric_columns
+from flowlab.functions.columns import clean_text, is_finite, log_magnitude, numeric_columns, replace_pattern
 from flowlab.operators.clean import flag_at_least
 from flowlab.operators.features import CategoryCodes, EncodeLabel, cosine_interactions, l2_normalize, vocabulary_frame
 from flowlab.session import job_dir
@@ -17,8 +17,6 @@ from flowlab.sources.tables import read_table
 CATEGORIES = ["proto", "service", "state"]
 NORMALIZED = ["dur", "sbytes", "dbytes", "spkts", "dpkts", "sload", "dload"]
 _INTEGER = r"^[+-]?[0-9]+$"
-# Leading or trailing white space, Unicode spaces included.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 _ANY_SPACE = r"[\s\p{Z}]+"
 
 
@@ -49,8 +47,7 @@ FROM n
 
 def clean_attack_category(c: str = "attack_cat") -> Column:
     x = F.col(c)
-    cleaned = F.regexp_replace(F.lower(F.regexp_replace(x, _EDGE_SPACE, "")), "backdoors", "backdoor")
-    return F.when(x.isNull(), F.lit("normal")).otherwise(cleaned)
+    return F.when(x.isNull(), F.lit("normal")).otherwise(replace_pattern(clean_text(x), "backdoors", "backdoor"))
 
 
 def repaired_records(df: DataFrame) -> DataFrame:

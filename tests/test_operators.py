@@ -142,3 +142,18 @@ def test_leaderboard_newer_wins_tie(spark):
                                "search_id string, trial_id long, f1 double")
     top = top_k(df, ["search_id"], [F.col("f1").desc(), F.col("trial_id").desc()], 4)
     assert [r.trial_id for r in top.orderBy("rank").collect()] == [3, 2, 5, 1]
+
+
+def test_text_and_table_helpers(spark):
+    from flowlab.functions.columns import clean_text, replace_pattern, replace_substring
+    from flowlab.operators.clean import attach_columns, select_features, union_all
+
+    df = spark.createDataFrame([(1, "\t Backdoors ", "1e-05", 0.5, 1)], "id long, cat string, d string, x double, y int")
+    r = df.select(replace_pattern(clean_text("cat"), "backdoors", "backdoor").alias("c"),
+                  replace_substring("d", "-", "0").alias("d")).first()
+    assert (r.c, r.d) == ("backdoor", "1e005")
+    assert select_features(df, "y", key=["id"]).columns == ["id", "x", "y"]
+    right = spark.createDataFrame([(1, 0.9)], "id long, score double")
+    assert attach_columns(df, right, ["id"]).first().score == 0.9
+    both = union_all([df.select("id"), df.select("id", "x")])
+    assert sorted((r.id, r.x, r.source_rank) for r in both.collect()) == [(1, None, 0), (1, 0.5, 1)]
