@@ -156,4 +156,4 @@ def test_text_and_table_helpers(spark):
     right = spark.createDataFrame([(1, 0.9)], "id long, score double")
     assert attach_columns(df, right, ["id"]).first().score == 0.9
     both = union_all([df.select("id"), df.select("id", "x")])
-    assert sorted((r.id, r.x, r.source_rank) for r in both.collect()) == [(1, None, 0), (1, 0.5, 1)]
+    assert sorted((r.source_rank, r.id, r.x) for r in both.collect()) == [(0, 1, None), (1, 1, 0.5)]
