@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlab.functions.columns import finite_or_null, is_finite, log_magnitude
-from flowlab.operators.ordering import _null_safe_join
+from flowlab.operators.ordering import join_group_table
 
 
 def log_magnitudes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -89,10 +89,7 @@ class StandardizeModel:
             divisor = F.when(sd == 0, F.lit(1.0)).otherwise(sd)
             x = finite_or_null(c) if finite_only else F.col(c).cast("double")
             scaled[c] = ((x - F.col(f"{c}__mean")) / divisor).alias(c)
-        if self.group_by:
-            joined = _null_safe_join(df, self.wide, self.group_by)
-        else:
-            joined = df.withColumn("__one", F.lit(1)).join(F.broadcast(self.wide.withColumn("__one", F.lit(1))), "__one")
+        joined = join_group_table(df, self.wide, self.group_by)
         return joined.select(*[scaled[c] if c in targets else F.col(c) for c in df.columns])
 
 

@@ -77,13 +77,36 @@ def _materialize_keys(df: DataFrame, order_by: Sequence[str | Column]) -> tuple[
     return df, names
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+# Largest per-group table that is broadcast to every task instead of shuffling the big side.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], small: bool = False) -> DataFrame:
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    if small:
+        renamed = F.broadcast(renamed)
     cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
     joined = left.join(renamed, on=cond, how="inner")
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
+def join_group_table(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach a per-group table (one row per group) to rows by the group keys (nulls match nulls).
+
+    The group table is counted first: up to ``BROADCAST_ROW_LIMIT`` rows it is
+    broadcast, so the rows are not shuffled by a handful of group keys (which
+    would put a large group in one task); beyond it, a regular shuffled join.
+    """
+    if not keys:
+        one = groups.limit(2).collect()
+        if len(one) != 1:
+            raise ValueError("a table without group keys must have exactly one row")
+        values = one[0].asDict()
+        return rows.select("*", *[F.lit(v).cast(groups.schema[k].dataType).alias(k) for k, v in values.items()])
+    small = groups.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    return _null_safe_join(rows, groups, list(keys), small=small)
+
+
 def with_positions(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column],
                    name: str = "position", num_buckets: int | None = None) -> DataFrame:
     """Add ``name``: 1-based dense position of each row within its group, in ``order_by`` order.
@@ -96,7 +119,9 @@ def with_positions(df: DataFrame, group_by: Sequence[str], order_by: Sequence[st
     bucketed = keyed.withColumn(_BUCKET, range_buckets(keyed, order_cols, num_buckets))
     local = Window.partitionBy(_BUCKET, *group_cols).orderBy(*order_cols)
     numbered = bucketed.withColumn("__local", F.row_number().over(local))
-    counts = bucketed.groupBy(_BUCKET, *group_cols).agg(F.count(F.lit(1)).alias("__n"))
+    # Counts come from the numbered rows themselves, so both branches share one
+    # exchange and the input is read once.
+    counts = numbered.groupBy(_BUCKET, *group_cols).agg(F.max("__local").alias("__n"))
     earlier = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_BUCKET, *group_cols, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
     joined = _null_safe_join(numbered, offsets, [_BUCKET, *group_cols])
@@ -119,7 +144,7 @@ def with_running_sums(df: DataFrame, group_by: Sequence[str], order_by: Sequence
     bucketed = bucketed.select("*", *[v.alias(f"__v_{k}") for k, v in values.items()])
     local = Window.partitionBy(_BUCKET, *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     summed = bucketed.select("*", *[F.sum(f"__v_{k}").over(local).alias(f"__l_{k}") for k in values])
-    totals = bucketed.groupBy(_BUCKET, *group_cols).agg(*[F.sum(f"__v_{k}").alias(f"__t_{k}") for k in values])
+    totals = summed.groupBy(_BUCKET, *group_cols).agg(*[F.sum(f"__v_{k}").alias(f"__t_{k}") for k in values])
     earlier = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_BUCKET, *group_cols,
                             *[F.coalesce(F.sum(f"__t_{k}").over(earlier), F.lit(0)).alias(f"__o_{k}") for k in values])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlab.functions.columns import hash_bits, key_text
-from flowlab.operators.ordering import _null_safe_join, with_positions
+from flowlab.operators.ordering import join_group_table, with_positions
 
 
 def group_counts(df: DataFrame, group_by: Sequence[str], name: str = "__group_n") -> DataFrame:
@@ -23,10 +23,7 @@ def group_counts(df: DataFrame, group_by: Sequence[str], name: str = "__group_n"
 
 
 def _attach_counts(df: DataFrame, group_by: Sequence[str], name: str = "__group_n") -> DataFrame:
-    counts = group_counts(df, group_by, name)
-    if not group_by:
-        return df.withColumn("__one", F.lit(1)).join(counts.withColumn("__one", F.lit(1)), "__one").drop("__one")
-    return _null_safe_join(df, counts, list(group_by))
+    return join_group_table(df, group_counts(df, group_by, name), list(group_by))
 
 
 def split_ordered(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str], train: float = 0.8,
@@ -91,7 +88,7 @@ def split_stratified(df: DataFrame, group_by: Sequence[str], label: str, key: Se
     strata = [*group_by, label]
     quotas = stratified_quotas(df, group_by, label, test_size)
     ranked = with_positions(df, strata, hash_order(seed, purpose, key), name="__draw")
-    joined = _null_safe_join(ranked, quotas.drop("__class_n"), strata)
+    joined = join_group_table(ranked, quotas.drop("__class_n"), strata)
     out = joined.withColumn(split, F.when(F.col("__draw") <= F.col("__train_quota"), F.lit("train"))
                             .otherwise(F.lit("test")))
     return out.drop("__draw", "__train_quota")

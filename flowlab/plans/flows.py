@@ -526,3 +526,48 @@ SELECT 'conn_log', capture, count(DISTINCT line_no), 23 FROM conn_log GROUP BY 2
 UNION ALL
 SELECT 'unsw_records', shard, count(DISTINCT line_no), 32 FROM unsw_records GROUP BY 2
 """
+
+
+# ---- leakage -----------------------------------------------------------------------
+
+def content_leakage(spark: SparkSession, base_dir: str, train: float = 0.8) -> DataFrame:
+    """Per capture set, test rows of the file-order split whose content repeats a training row.
+
+    Flow captures repeat a row's content at new line numbers; a test row equal
+    to a training row in every column but its position inflates test scores.
+    One aggregation by (capture set, content) counts each content on both sides,
+    so no rows are paired.
+    """
+    df = flows(spark, base_dir)
+    content = [c for c in df.columns if c not in ("capture", "line_no", "fileset")]
+    rows = split_ordered(file_positions(df.select("capture", "line_no", "fileset", *content)),
+                         ["fileset"], ["capture", "line_no"], train)
+    per_content = rows.groupBy("fileset", *content).agg(F.count_if(F.col("split") == "train").alias("__train"),
+                                                        F.count_if(F.col("split") == "test").alias("__test"))
+    out = per_content.groupBy("fileset").agg(
+        F.sum("__test").alias("test_rows"),
+        F.sum(F.when(F.col("__train") > 0, F.col("__test")).otherwise(0)).alias("test_rows_seen_in_train"))
+    return out.select("fileset", F.col("test_rows").cast("long"), F.col("test_rows_seen_in_train").cast("long"),
+                      safe_share("test_rows_seen_in_train", "test_rows").alias("leaked_share"))
+
+
+def safe_share(num: str, den: str) -> Column:
+    return F.when(F.col(den) > 0, F.col(num) / F.col(den)).otherwise(F.lit(0.0))
+
+
+_CONTENT_COLUMNS = ["flow_id", "src_ip", "src_port", "dst_ip", "dst_port", "protocol", "timestamp", "flow_duration",
+                    "total_fwd_packets", "total_bwd_packets", "total_length_fwd_packets", "total_length_bwd_packets",
+                    "fwd_packet_length_max", "flow_bytes_per_s", "flow_packets_per_s", "flow_iat_mean",
+                    "fwd_psh_flags", "bwd_psh_flags", "init_win_bytes_forward", "syn_flag_count", "similar_http",
+                    "label"]
+
+CONTENT_LEAKAGE_SQL = f"""
+WITH p AS (SELECT d.*, row_number() OVER (PARTITION BY fileset ORDER BY capture, line_no) AS position,
+             count(*) OVER (PARTITION BY fileset) AS n FROM (SELECT DISTINCT ON (capture, line_no) * FROM cic_flows) d),
+s AS (SELECT *, CASE WHEN position <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM p),
+c AS (SELECT fileset, count(*) FILTER (WHERE split = 'train') AS tr, count(*) FILTER (WHERE split = 'test') AS te
+      FROM s GROUP BY fileset, {", ".join(_CONTENT_COLUMNS)})
+SELECT fileset, sum(te) AS test_rows, sum(CASE WHEN tr > 0 THEN te ELSE 0 END) AS test_rows_seen_in_train,
+       CASE WHEN sum(te) > 0 THEN sum(CASE WHEN tr > 0 THEN te ELSE 0 END) / sum(te) ELSE 0 END AS leaked_share
+FROM c GROUP BY fileset
+"""

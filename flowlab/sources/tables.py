@@ -22,12 +22,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: Sequence[
 
 
 def distinct_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key. Rows sharing a key are copies, so which one is kept does not matter.
+    """One row per key, for tables whose rows sharing a key are copies of one record.
 
-    This is a hash aggregate with a map-side partial step, so a key stored many
-    times is collapsed before the shuffle.
+    Because copies are equal in every column, removing repeated rows is the
+    same as keeping one row per key; ``distinct`` runs as a hash aggregate with
+    a map-side partial step (a key stored many times is collapsed before the
+    shuffle), where keeping one row per key of string columns would fall back
+    to a sort-based aggregate.
     """
-    return df.dropDuplicates(list(key))
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise KeyError(f"key columns missing: {missing}")
+    return df.distinct()
 
 
 def read_flows(spark: SparkSession, base_dir: str, filesets: Sequence[str] | None = None,
