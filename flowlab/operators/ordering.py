@@ -93,9 +93,11 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], smal
 def join_group_table(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach a per-group table (one row per group) to rows by the group keys (nulls match nulls).
 
-    The group table is counted first: up to ``BROADCAST_ROW_LIMIT`` rows it is
-    broadcast, so the rows are not shuffled by a handful of group keys (which
-    would put a large group in one task); beyond it, a regular shuffled join.
+    The group table is kept (it is small) and counted first: up to
+    ``BROADCAST_ROW_LIMIT`` rows it is broadcast, so the rows are not shuffled
+    by a handful of group keys (which would put a large group in one task);
+    beyond it, a regular shuffled join. Keeping it means the count and the join
+    share one computation of the table.
     """
     if not keys:
         one = groups.limit(2).collect()
@@ -103,7 +105,8 @@ def join_group_table(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) ->
             raise ValueError("a table without group keys must have exactly one row")
         values = one[0].asDict()
         return rows.select("*", *[F.lit(v).cast(groups.schema[k].dataType).alias(k) for k, v in values.items()])
-    small = groups.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    groups = groups.persist()
+    small = groups.count() <= BROADCAST_ROW_LIMIT
     return _null_safe_join(rows, groups, list(keys), small=small)
 
 
