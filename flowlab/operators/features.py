@@ -93,14 +93,24 @@ class StandardizeModel:
         return joined.select(*[scaled[c] if c in targets else F.col(c) for c in df.columns])
 
 
-def fit_vocabularies(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+# Most distinct values (over all fitted columns) a vocabulary may hold. Vocabularies
+# become literals in the plan (one indicator column or one map entry per value),
+# so they must stay small; a high-cardinality column is an error, not a silent cut.
+MAX_VOCABULARY = 10_000
+
+
+def fit_vocabularies(df: DataFrame, cols: Sequence[str], max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
     """Distinct non-null values per column, sorted in byte order (case-sensitive).
 
     One pass: the columns are unpivoted and de-duplicated with partial
-    aggregation; only the distinct values reach the driver.
+    aggregation; only the distinct values reach the driver, and at most
+    ``max_values + 1`` of them, so the collect is bounded whatever the data.
     """
     long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], list(cols), "column", "value")
-    rows = long.where(F.col("value").isNotNull()).distinct().collect()
+    rows = long.where(F.col("value").isNotNull()).distinct().limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        raise ValueError(f"more than {max_values} distinct values in {list(cols)}; "
+                         "encode such columns with a lookup table join instead")
     vocab: dict[str, list[str]] = {c: [] for c in cols}
     for r in rows:
         vocab[r["column"]].append(r["value"])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from flowlab.functions.columns import binarize, log_magnitude
 from flowlab.operators import metrics as M
-from flowlab.operators.features import CategoryCodes, OneHot, Standardize, cosine_interactions, l2_normalize
+from flowlab.operators.features import (CategoryCodes, OneHot, Standardize, cosine_interactions, fit_vocabularies,
+                                        l2_normalize)
 from flowlab.operators.ordering import every_nth, with_positions, with_running_sums
 from flowlab.operators.sampling import split_ordered, split_random, split_stratified
 from flowlab.plans.history import stopping_points
@@ -82,6 +83,13 @@ def test_l2_and_encoders(spark):
     assert [r.c for r in apply.select(codes.code("p").alias("c")).collect()] == [0, -1]
 
 
+def test_vocabulary_size_is_bounded(spark):
+    df = spark.createDataFrame([("a", "x"), ("b", "x"), (None, "y"), ("a", None)], "p string, q string")
+    assert fit_vocabularies(df, ["p", "q"], max_values=4) == {"p": ["a", "b"], "q": ["x", "y"]}
+    with pytest.raises(ValueError, match="more than 3 distinct values"):
+        fit_vocabularies(df, ["p", "q"], max_values=3)
+
+
 def test_cosine_interactions(spark):
     x = [0.3, 0.7, 1.1]
     df = spark.createDataFrame([tuple(x)], "a double, b double, c double")
