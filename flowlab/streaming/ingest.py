@@ -9,11 +9,19 @@ shared folder: a restart after a stop at any point resumes from the last
 committed batch, so no row is lost or written twice. Rows stored twice are
 removed by a streaming de-duplication on (capture, line_no) whose state lives
 in the checkpoint as well.
+
+That state holds one entry per key ever seen (rows carry no event time that
+would let a watermark expire keys), so it grows with the table. Unless the
+session names a state store, the queries use the RocksDB store, which keeps
+state on executor disks with only a block cache in memory and uploads changes
+to the checkpoint; its key space is split over ``spark.sql.shuffle.partitions``
+state partitions, fixed when a checkpoint is first created.
 """
 
 from __future__ import annotations
 
 import hashlib
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +53,27 @@ def typed_flows(df: DataFrame) -> DataFrame:
     return df.select(*[cleaned[c].alias(c) if c in cleaned else F.col(c) for c in OUTPUT])
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def disk_backed_state(spark: SparkSession):
+    """Start queries with the RocksDB state store unless the session names a store.
+
+    A query takes its store from the session when it starts and records it in
+    its checkpoint, so the setting is removed again right after the start.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) is not None:
+        yield
+        return
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_KEY)
+
+
 def start_ingest(spark: SparkSession, source: str, root: str, files_per_trigger: int = 16):
     """Start the two streaming queries (flows and quarantine); returns them."""
     schema = spark.read.parquet(source).schema
@@ -58,9 +87,10 @@ def start_ingest(spark: SparkSession, source: str, root: str, files_per_trigger:
     stream = stream.withColumn("__reason", rejection_reason())
     good = typed_flows(stream.filter(F.col("__reason").isNull()).dropDuplicates(["capture", "line_no"]))
     bad = stream.filter(F.col("__reason").isNotNull()).select("capture", "line_no", F.col("__reason").alias("reason"))
-    flows_query = (good.writeStream.format("parquet").option("path", root + "/flows")
-                   .option("checkpointLocation", root + "/checkpoints/flows").trigger(availableNow=True)
-                   .start())
+    with disk_backed_state(spark):
+        flows_query = (good.writeStream.format("parquet").option("path", root + "/flows")
+                       .option("checkpointLocation", root + "/checkpoints/flows").trigger(availableNow=True)
+                       .start())
     quarantine_query = (bad.writeStream.format("parquet").option("path", root + "/quarantine")
                         .option("checkpointLocation", root + "/checkpoints/quarantine").trigger(availableNow=True)
                         .start())

@@ -105,3 +105,7 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf_small, tmp_path):
     reasons = {r.reason for r in ingest.quarantine(spark, out).select("reason").distinct().collect()}
     assert reasons <= {"repeated header line", "missing flow_duration", "missing total_fwd_packets",
                        "missing total_bwd_packets"}
+    # The de-duplication state was kept in the disk-backed store, and the session setting is left as it was.
+    with open(os.path.join(out, "checkpoints", "flows", "offsets", "0")) as f:
+        assert ingest.ROCKSDB_STORE in f.read()
+    assert spark.conf.get(ingest.STATE_STORE_KEY, None) is None
