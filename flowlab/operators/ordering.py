@@ -111,11 +111,13 @@ def join_group_table(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) ->
 
 
 def with_positions(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column],
-                   name: str = "position", num_buckets: int | None = None) -> DataFrame:
+                   name: str = "position", num_buckets: int | None = None, total: str | None = None) -> DataFrame:
     """Add ``name``: 1-based dense position of each row within its group, in ``order_by`` order.
 
     ``order_by`` is ascending and must be a total order inside each group (end
-    it with the row key). The result is the same under any partitioning.
+    it with the row key). The result is the same under any partitioning. With
+    ``total``, a column of that name also gives the group's row count, taken
+    from the same small count table as the offsets (no extra pass).
     """
     group_cols = list(group_by)
     keyed, order_cols = _materialize_keys(df, order_by)
@@ -126,7 +128,9 @@ def with_positions(df: DataFrame, group_by: Sequence[str], order_by: Sequence[st
     # exchange and the input is read once.
     counts = numbered.groupBy(_BUCKET, *group_cols).agg(F.max("__local").alias("__n"))
     earlier = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_BUCKET, *group_cols, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    extra_cols = [F.sum("__n").over(Window.partitionBy(*group_cols)).cast("long").alias(total)] if total else []
+    offsets = counts.select(_BUCKET, *group_cols, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"),
+                            *extra_cols)
     joined = _null_safe_join(numbered, offsets, [_BUCKET, *group_cols])
     out = joined.withColumn(name, (F.col("__offset") + F.col("__local")).cast("long"))
     extra = [c for c in order_cols if c.startswith("__order")]

@@ -29,8 +29,10 @@ def _attach_counts(df: DataFrame, group_by: Sequence[str], name: str = "__group_
 def split_ordered(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str], train: float = 0.8,
                   position: str = "position", split: str = "split") -> DataFrame:
     """First floor(train * N) rows of each group in ``order_by`` order are 'train', the rest 'test'."""
-    ranked = df if position in df.columns else with_positions(df, group_by, order_by, name=position)
-    counted = _attach_counts(ranked, group_by)
+    if position in df.columns:
+        counted = _attach_counts(df, group_by)
+    else:
+        counted = with_positions(df, group_by, order_by, name=position, total="__group_n")
     cut = F.floor(F.lit(float(train)) * F.col("__group_n").cast("double"))
     return counted.withColumn(split, F.when(F.col(position) <= cut, F.lit("train")).otherwise(F.lit("test"))).drop(
         "__group_n")
@@ -44,8 +46,7 @@ def hash_order(seed: int, purpose: str, key: Sequence[str]) -> list[Column]:
 def split_random(df: DataFrame, group_by: Sequence[str], key: Sequence[str], test_size: float = 0.1,
                  seed: int = 1337, purpose: str = "split_random", split: str = "split") -> DataFrame:
     """Exactly ceil(test_size * N) rows of each group are 'test' (in doubles), the rest 'train'."""
-    ranked = with_positions(df, group_by, hash_order(seed, purpose, key), name="__draw")
-    counted = _attach_counts(ranked, group_by)
+    counted = with_positions(df, group_by, hash_order(seed, purpose, key), name="__draw", total="__group_n")
     n_test = F.ceil(F.lit(float(test_size)) * F.col("__group_n").cast("double"))
     out = counted.withColumn(split, F.when(F.col("__draw") <= n_test, F.lit("test")).otherwise(F.lit("train")))
     return out.drop("__draw", "__group_n")

@@ -18,7 +18,7 @@ from flowlab.operators.clean import DropNullColumns, bad_value_counts
 from flowlab.operators.features import Standardize
 from flowlab.operators.ordering import every_nth, with_positions
 from flowlab.operators.sampling import downsample_stratified, split_ordered, split_random, split_stratified
-from flowlab.session import job_dir, table_path
+from flowlab.session import cut_lineage, job_dir, table_path
 from flowlab.sources.sinks import materialize, new_run_dir, write_table
 from flowlab.sources.tables import FLOW_KEY, read_flows, read_table
 
@@ -244,7 +244,7 @@ EVERY_NTH_ROWS_SQL = f"SELECT fileset, capture, line_no, position FROM {_POSITIO
 def split_ordered_flows(spark: SparkSession, base_dir: str, train: float = 0.8) -> DataFrame:
     """First floor(train * N) rows of each capture set in file order train, the rest test."""
     df = flows(spark, base_dir, columns=["capture", "line_no", "fileset"])
-    out = split_ordered(file_positions(df), ["fileset"], ["capture", "line_no"], train)
+    out = split_ordered(df, ["fileset"], ["capture", "line_no"], train)
     return out.select("fileset", "capture", "line_no", "position", "split")
 
 
@@ -314,7 +314,9 @@ DOWNSAMPLE_STRATIFIED_SQL = ("SELECT fileset, capture, line_no, label FROM ("
 
 def _ordered_split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     df = flows(spark, base_dir, columns=["capture", "line_no", "fileset", *SCALED_MEASURES])
-    return split_ordered(file_positions(df), ["fileset"], ["capture", "line_no"], 0.8)
+    # The scaler is fitted on these rows and then applied to them: store them once
+    # so the fit and the transform do not each repeat the scan, de-duplication and numbering.
+    return cut_lineage(split_ordered(df, ["fileset"], ["capture", "line_no"], 0.8))
 
 
 def scaler_moments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -378,7 +380,7 @@ def minimum_slice_scaled_duration(spark: SparkSession, base_dir: str) -> DataFra
         return spark.createDataFrame([], "split string, label int, rows bigint, mean_scaled_duration double")
     rows = df.select("capture", "line_no", "fileset", binarize("label", "BENIGN").alias("label"),
                      log_magnitude("flow_duration").alias("flow_duration"))
-    rows = split_ordered(file_positions(rows), ["fileset"], ["capture", "line_no"], 0.8)
+    rows = cut_lineage(split_ordered(rows, ["fileset"], ["capture", "line_no"], 0.8))
     model = Standardize(["flow_duration"], ["fileset"]).fit(rows.filter(F.col("split") == "train"))
     scaled = model.transform(rows)
     return scaled.groupBy("split", "label").agg(F.count(F.lit(1)).alias("rows"),
@@ -540,8 +542,8 @@ def content_leakage(spark: SparkSession, base_dir: str, train: float = 0.8) -> D
     """
     df = flows(spark, base_dir)
     content = [c for c in df.columns if c not in ("capture", "line_no", "fileset")]
-    rows = split_ordered(file_positions(df.select("capture", "line_no", "fileset", *content)),
-                         ["fileset"], ["capture", "line_no"], train)
+    rows = split_ordered(df.select("capture", "line_no", "fileset", *content), ["fileset"], ["capture", "line_no"],
+                         train)
     per_content = rows.groupBy("fileset", *content).agg(F.count_if(F.col("split") == "train").alias("__train"),
                                                         F.count_if(F.col("split") == "test").alias("__test"))
     out = per_content.groupBy("fileset").agg(

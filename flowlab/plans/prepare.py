@@ -99,7 +99,6 @@ def prepare_ids17_binary(spark: SparkSession, base_dir: str, keep: float = 0.001
     candidates = numeric_columns(df.schema, exclude=("line_no",))
     names = DropNullColumns(candidates).fit(df).kept
     rows = df.select("capture", "line_no", "fileset", binarize("label", "BENIGN").alias("label"), *names)
-    rows = with_positions(rows, ["fileset"], ["capture", "line_no"], name="row_id")
     rows = cut_lineage(split_ordered(rows, ["fileset"], ["capture", "line_no"], 0.8, position="row_id"))
     scaled, model = scaled_features(rows, names, F.col("split") == "train")
     scaled = cut_lineage(as_features(scaled, names))
@@ -247,7 +246,6 @@ def prepare_unsw_binary(spark: SparkSession, base_dir: str, keep: float = 0.001,
     rows = cleaned.select("row_id", "__all", "label", F.array(*[F.col(c).cast("double") for c in numeric]).alias("__n"),
                           encoder.indicator_array().alias("__i"))
     rows = rows.withColumn("features", l2_normalize_array(F.concat("__n", "__i")))
-    rows = with_positions(rows, ["__all"], ["row_id"], name="__order")
     rows = cut_lineage(split_ordered(rows, ["__all"], ["row_id"], 0.8, position="__order"))
     test = rows.filter(F.col("split") == "test").select("row_id", "split", F.lit(False).alias("synthetic"),
                                                        "features", "label")

@@ -21,9 +21,11 @@ def test_positions_match_row_number_under_any_partitioning(spark):
     df = spark.createDataFrame(rows, "g int, k int, id long")
     want = {r["id"]: r["rn"] for r in df.withColumn(
         "rn", F.row_number().over(Window.partitionBy("g").orderBy("k", "id"))).collect()}
+    sizes = {r["g"]: r["count"] for r in df.groupBy("g").count().collect()}
     for parts, buckets in ((1, 3), (5, 7), (13, 2)):
-        got = with_positions(df.repartition(parts), ["g"], ["k", "id"], num_buckets=buckets)
-        assert {r["id"]: r["position"] for r in got.collect()} == want
+        got = with_positions(df.repartition(parts), ["g"], ["k", "id"], num_buckets=buckets, total="n").collect()
+        assert {r["id"]: r["position"] for r in got} == want
+        assert all(r["n"] == sizes[r["g"]] for r in got)
 
 
 def test_running_sums(spark):
