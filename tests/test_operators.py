@@ -125,6 +125,19 @@ def test_threshold_metrics_and_loss(spark):
     assert M.log_loss(df, ["model_id"]).first().loss == pytest.approx(0.472288, abs=1e-6)
 
 
+def test_evaluation_from_score_counts_matches_row_by_row(spark):
+    # Two models, scores tied across labels, a score of exactly 0 and 1, and a row without a label.
+    rows = [("a", 0, 1, 0.9), ("a", 1, 0, 0.9), ("a", 2, 1, 0.6), ("a", 3, 0, 0.3), ("a", 4, 1, 0.3),
+            ("a", 5, 0, 0.0), ("a", 6, None, 0.6), ("b", 0, 0, 1.0), ("b", 1, 0, 0.5), ("b", 2, 1, 0.5)]
+    df = spark.createDataFrame(rows, "model_id string, record_key long, label int, score double")
+    for inclusive in (False, True):
+        fast = {r.model_id: r for r in M.evaluate_binary(df, ["model_id"], inclusive=inclusive).collect()}
+        slow = {r.model_id: r for r in M.evaluate_binary(df, ["model_id"], inclusive=inclusive, tune_on=df).collect()}
+        assert fast.keys() == slow.keys() == {"a", "b"}
+        for m in fast:
+            assert fast[m].asDict() == pytest.approx(slow[m].asDict())
+
+
 def test_weighted_metrics(spark):
     df = spark.createDataFrame([("m", "0", "0"), ("m", "0", "1"), ("m", "1", "1"), ("m", "2", "1")],
                                "model_id string, label string, predicted string")
