@@ -96,22 +96,37 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
-    Jobs that run NumPy code inside tasks need the package on the executors;
-    a zip of it is added to the job's Python files, as ``--py-files`` would.
+    Jobs that run NumPy code inside tasks need the package on the executors.
+    A zip of it is written to the shared folder (named by its content hash, so
+    it is written once per version) and added to the job's Python files, as
+    ``--py-files`` would; executors fetch it from shared storage.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    import hashlib
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="flowlab-pkg-"), "flowlab.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
+        for folder, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
+    data = buffer.getvalue()
+    archive = job_dir(spark, "packages", hashlib.md5(data).hexdigest()) + "/flowlab.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(archive)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
