@@ -12,7 +12,7 @@ spread over all buckets, and a recomputed task always sees the same buckets.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,13 +111,17 @@ def join_group_table(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) ->
 
 
 def with_positions(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column],
-                   name: str = "position", num_buckets: int | None = None, total: str | None = None) -> DataFrame:
+                   name: str = "position", num_buckets: int | None = None, total: str | None = None,
+                   per_group: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``name``: 1-based dense position of each row within its group, in ``order_by`` order.
 
     ``order_by`` is ascending and must be a total order inside each group (end
     it with the row key). The result is the same under any partitioning. With
     ``total``, a column of that name also gives the group's row count, taken
-    from the same small count table as the offsets (no extra pass).
+    from the same small count table as the offsets (no extra pass). With
+    ``per_group``, that function receives the table of group sizes (group
+    columns and ``__size``) and returns columns per group (keyed by the group
+    columns) that are attached to every row the same way.
     """
     group_cols = list(group_by)
     keyed, order_cols = _materialize_keys(df, order_by)
@@ -131,6 +135,11 @@ def with_positions(df: DataFrame, group_by: Sequence[str], order_by: Sequence[st
     extra_cols = [F.sum("__n").over(Window.partitionBy(*group_cols)).cast("long").alias(total)] if total else []
     offsets = counts.select(_BUCKET, *group_cols, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"),
                             *extra_cols)
+    if per_group is not None:
+        if not group_cols:
+            raise ValueError("per-group columns need group columns")
+        sizes = counts.groupBy(*group_cols).agg(F.sum("__n").cast("long").alias("__size"))
+        offsets = _null_safe_join(offsets, per_group(sizes), group_cols)
     joined = _null_safe_join(numbered, offsets, [_BUCKET, *group_cols])
     out = joined.withColumn(name, (F.col("__offset") + F.col("__local")).cast("long"))
     extra = [c for c in order_cols if c.startswith("__order")]

@@ -61,6 +61,11 @@ def stratified_quotas(df: DataFrame, group_by: Sequence[str], label: str, test_s
     arithmetic is exact (decimal), so no share is lost to rounding.
     """
     classes = df.groupBy(*group_by, label).agg(F.count(F.lit(1)).alias("__class_n"))
+    return quotas_from_sizes(classes, group_by, label, test_size)
+
+
+def quotas_from_sizes(classes: DataFrame, group_by: Sequence[str], label: str, test_size: float) -> DataFrame:
+    """:func:`stratified_quotas` from a table of class sizes (group..., label, ``__class_n``)."""
     per_group = Window.partitionBy(*group_by)
     total = F.sum("__class_n").over(per_group)
     with_n = classes.withColumn("__n", total)
@@ -87,10 +92,15 @@ def split_stratified(df: DataFrame, group_by: Sequence[str], label: str, key: Se
     'train', the rest 'test'.
     """
     strata = [*group_by, label]
-    quotas = stratified_quotas(df, group_by, label, test_size)
-    ranked = with_positions(df, strata, hash_order(seed, purpose, key), name="__draw")
-    joined = join_group_table(ranked, quotas.drop("__class_n"), strata)
-    out = joined.withColumn(split, F.when(F.col("__draw") <= F.col("__train_quota"), F.lit("train"))
+
+    def quotas(sizes: DataFrame) -> DataFrame:
+        classes = sizes.withColumnRenamed("__size", "__class_n")
+        return quotas_from_sizes(classes, group_by, label, test_size).drop("__class_n")
+
+    # The class sizes come from the positions' own count table, so the quotas
+    # cost no pass over the rows.
+    ranked = with_positions(df, strata, hash_order(seed, purpose, key), name="__draw", per_group=quotas)
+    out = ranked.withColumn(split, F.when(F.col("__draw") <= F.col("__train_quota"), F.lit("train"))
                             .otherwise(F.lit("test")))
     return out.drop("__draw", "__train_quota")
 
