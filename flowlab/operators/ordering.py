@@ -128,9 +128,10 @@ def with_positions(df: DataFrame, group_by: Sequence[str], order_by: Sequence[st
     bucketed = keyed.withColumn(_BUCKET, range_buckets(keyed, order_cols, num_buckets))
     local = Window.partitionBy(_BUCKET, *group_cols).orderBy(*order_cols)
     numbered = bucketed.withColumn("__local", F.row_number().over(local))
-    # Counts come from the numbered rows themselves, so both branches share one
-    # exchange and the input is read once.
-    counts = numbered.groupBy(_BUCKET, *group_cols).agg(F.max("__local").alias("__n"))
+    # Run sizes are counted with a hash aggregate over the bucketed rows (partial
+    # counts before a tiny shuffle), not read off the numbered rows: the sort and
+    # window above a shared exchange would otherwise run again in each branch.
+    counts = bucketed.groupBy(_BUCKET, *group_cols).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     extra_cols = [F.sum("__n").over(Window.partitionBy(*group_cols)).cast("long").alias(total)] if total else []
     offsets = counts.select(_BUCKET, *group_cols, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"),
@@ -160,7 +161,8 @@ def with_running_sums(df: DataFrame, group_by: Sequence[str], order_by: Sequence
     bucketed = bucketed.select("*", *[v.alias(f"__v_{k}") for k, v in values.items()])
     local = Window.partitionBy(_BUCKET, *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     summed = bucketed.select("*", *[F.sum(f"__v_{k}").over(local).alias(f"__l_{k}") for k in values])
-    totals = summed.groupBy(_BUCKET, *group_cols).agg(*[F.sum(f"__v_{k}").alias(f"__t_{k}") for k in values])
+    # Bucket totals by hash aggregate over the bucketed rows (see with_positions).
+    totals = bucketed.groupBy(_BUCKET, *group_cols).agg(*[F.sum(f"__v_{k}").alias(f"__t_{k}") for k in values])
     earlier = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_BUCKET, *group_cols,
                             *[F.coalesce(F.sum(f"__t_{k}").over(earlier), F.lit(0)).alias(f"__o_{k}") for k in values])
