@@ -141,7 +141,10 @@ def with_positions(df: DataFrame, group_by: Sequence[str], order_by: Sequence[st
             raise ValueError("per-group columns need group columns")
         sizes = counts.groupBy(*group_cols).agg(F.sum("__n").cast("long").alias("__size"))
         offsets = _null_safe_join(offsets, per_group(sizes), group_cols)
-    joined = _null_safe_join(numbered, offsets, [_BUCKET, *group_cols])
+    # Without group columns the offsets hold one row per bucket (bounded by the
+    # bucket count), so they are broadcast; with groups their size depends on the
+    # data and the join is left to the planner's size checks.
+    joined = _null_safe_join(numbered, offsets, [_BUCKET, *group_cols], small=not group_cols)
     out = joined.withColumn(name, (F.col("__offset") + F.col("__local")).cast("long"))
     extra = [c for c in order_cols if c.startswith("__order")]
     return out.drop(_BUCKET, "__local", "__offset", *extra)
@@ -166,7 +169,7 @@ def with_running_sums(df: DataFrame, group_by: Sequence[str], order_by: Sequence
     earlier = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_BUCKET, *group_cols,
                             *[F.coalesce(F.sum(f"__t_{k}").over(earlier), F.lit(0)).alias(f"__o_{k}") for k in values])
-    joined = _null_safe_join(summed, offsets, [_BUCKET, *group_cols])
+    joined = _null_safe_join(summed, offsets, [_BUCKET, *group_cols], small=not group_cols)
     out = joined.select("*", *[(F.col(f"__o_{k}") + F.col(f"__l_{k}")).alias(k) for k in values])
     extra = [c for c in order_cols if c.startswith("__order")]
     drop = [_BUCKET, *extra] + [f"__{p}_{k}" for k in values for p in ("v", "l", "o")]
