@@ -11,8 +11,9 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
@@ -79,15 +80,18 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def cut_lineage(df):
-    """Materialize a DataFrame in the shared checkpoint folder and continue from the stored copy.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write a DataFrame as Parquet to the shared folder and continue from the stored copy.
 
-    Long pipelines reuse intermediate results in several branches; storing them
-    once keeps the plan small and lets a lost executor's work be re-read rather
-    than recomputed from the raw scan.
+    Long pipelines reuse intermediate results in several branches. Storing them
+    once keeps the plan small, lets each branch read only its columns, and means
+    that a lost executor's work is read again rather than recomputed from the
+    raw scan. Every call writes a folder of its own.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = job_dir(spark, "stored", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
