@@ -18,11 +18,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Other columns are not read, whatever their names; an empty table gives an
     empty result.
 
-    Only 128-bit hashes of the texts are counted over the whole table. Texts
-    travel for groups of two or more rows alone, and copies collapse before
-    they do: grouping by hash and text compares the bytes, so texts that only
-    share a hash come apart. A row then finds its group by that hash and the
-    digest it returns anyway, without carrying its text.
+    Only 128-bit hashes of the texts are counted over the whole table. Rows that
+    share one are then grouped by their text, which compares the bytes, so
+    texts that only share a hash come apart. The copies a task holds collapse
+    before they travel, so a text that fills a third of the table is as cheap
+    as any other. A row finds its group by the digest that it returns anyway.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep is 'smallest' or 'largest'")
@@ -30,11 +30,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("hash", F.unhex(F.md5("text")))
     shared = rows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     stays = (F.min if keep == "smallest" else F.max)("id")
-    groups = (rows.join(shared, "hash", "left_semi").groupBy("hash", "text")
-              .agg(stays.alias("keep_id"), F.count("*").alias("group_size"))
-              .select("hash", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    found = rows.select("id", "hash", F.sha2("text", 256).alias("text_sha256")).join(
-        groups, ["hash", "text_sha256"], "left")
+    digest = F.sha2("text", 256).alias("text_sha256")
+    groups = (rows.join(shared, "hash", "left_semi").groupBy(digest, "text")
+              .agg(stays.alias("keep_id"), F.count("*").alias("group_size")).drop("text"))
+    found = rows.select("id", digest).join(groups, "text_sha256", "left")
     keep_id = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
     return found.select(F.col("id").alias(id_col), keep_id.alias("keep_id"),
                         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
