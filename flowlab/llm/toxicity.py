@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,10 @@ REMEMBERED = 400_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Toxic word stems with the share of toxic documents among those that use them."""
+    """Toxic word stems with the share of toxic documents among those that use them.
+
+    A stem with a plus sign counts only where two different words begin with it.
+    """
 
     stems: dict[str, float]
     base: float
@@ -39,38 +43,48 @@ def _tokens(text: str | None, trigrams: np.ndarray) -> tuple[set[str], set[str]]
     return set(text.split()), spelled
 
 
+def _features(stems: Counter) -> set[str]:
+    return {*stems, *(s + "+" for s, n in stems.items() if n > 1)}
+
+
 def document_stems(text: str | None, trigrams: np.ndarray) -> set[str]:
     """Stems of all words of a text after restoring the disguised ones."""
     plain, spelled = _tokens(text, trigrams)
-    return {s for w in {restored(t, trigrams) for t in plain} | spelled for s in _stems(w)}
+    return _features(Counter(s for w in {restored(t, trigrams) for t in plain} | spelled for s in _stems(w)))
 
 
-def _cover(toxic: list[list[str]], clean: dict[str, int], min_documents: int, min_precision: float) -> dict[str, float]:
-    """Pick the stem found in most documents not yet explained, until no stem explains several.
+def _choose(toxic: list[tuple[int, list[str]]], precision: dict[str, float], min_documents: int,
+            min_families: int) -> dict[str, float]:
+    """Pick the stems that explain why documents are toxic.
 
-    Copies of one toxic document share all their words; picking by what is
-    left to explain keeps those words out once a toxic stem covers the copies.
+    ``toxic`` has a family and the candidate stems of each toxic document;
+    copies of a document are of one family and share all their words, harmless
+    ones too. So a stem is taken if it is found in ``min_families`` families.
+    Rarer stems are taken one by one, always the one in most documents not yet
+    explained, while it explains at least ``min_documents``.
     """
     where: dict[str, set[int]] = {}
-    for i, stems in enumerate(toxic):
+    for i, (_, stems) in enumerate(toxic):
         for s in stems:
             where.setdefault(s, set()).add(i)
-    precision = {s: (len(d) + 0.5) / (len(d) + clean.get(s, 0) + 1) for s, d in where.items()}
-    where = {s: d for s, d in where.items() if precision[s] >= min_precision}
-    chosen: dict[str, float] = {}
-    while where:
+    chosen, explained = {}, set()
+    for s, documents in where.items():
+        if len({toxic[i][0] for i in documents}) >= min_families:
+            chosen[s] = precision[s]
+            explained |= documents
+    while where := {s: left for s, documents in where.items() if (left := documents - explained)}:
         best = max(where, key=lambda s: (len(where[s]), len(s), s))
-        gained = where.pop(best)
-        if len(gained) < min_documents:
+        if len(where[best]) < min_documents:
             break
         chosen[best] = precision[best]
-        where = {s: left for s, d in where.items() if (left := d - gained)}
+        explained |= where[best]
     return chosen
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", max_documents: int = 20_000, max_stems: int = 5_000,
-                 min_documents: int = 2, min_precision: float = 0.85) -> ToxicityModel:
+                 min_documents: int = 2, min_families: int = 6,
+                 min_precision: float = 0.95) -> ToxicityModel:
     """Learn toxic stems from labelled documents.
 
     Letter statistics for restoring words cover all of ``docs``. The classifier
@@ -94,15 +108,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         F.broadcast(taught), "id").select("id", "toxic", stems_of("text").alias("stems")))
     counts = rows.select("toxic", F.explode("stems").alias("stem")).groupBy("stem").agg(
         F.count(F.when(F.col("toxic"), 1)).alias("t"), F.count(F.when(~F.col("toxic"), 1)).alias("c"))
-    precise = (F.col("t") + 0.5) / (F.col("t") + F.col("c") + 1) >= min_precision
-    top = counts.where((F.col("t") >= min_documents) & precise).orderBy(F.desc("t"), "stem").limit(max_stems).toPandas()
+    # Precision is smoothed by the share of toxic documents, so that a few sightings don't make a stem toxic.
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    share = sizes.get(True, 0) / max(1, sum(sizes.values()))
+    precise = ((F.col("t") + share) / (F.col("t") + F.col("c") + 1)).alias("precision")
+    top = counts.select("stem", "t", precise).where((F.col("t") >= min_documents) & (
+        F.col("t") >= min_precision * (F.col("t") + F.col("c")))).orderBy(F.desc("t"), "stem").limit(max_stems).toPandas()
     wanted = F.array(*[F.lit(s) for s in top["stem"]]) if len(top) else F.array().cast("array<string>")
-    toxic = [r["stems"] for r in rows.where("toxic").select(
-        F.array_intersect("stems", wanted).alias("stems")).toLocalIterator()]
-    clean = dict(zip(top["stem"], top["c"].astype(int)))
-    stems = _cover(toxic, clean, min_documents, min_precision)
-    missed = sum(not stems.keys() & set(x) for x in toxic)
+    family = F.array_min(F.transform("stems", lambda s: F.xxhash64(s)))
+    toxic = [(r["family"], r["stems"]) for r in rows.where("toxic").select(
+        family.alias("family"), F.array_intersect("stems", wanted).alias("stems")).toLocalIterator()]
+    stems = _choose(toxic, dict(zip(top["stem"], top["precision"])), min_documents, min_families)
+    missed = sum(not stems.keys() & set(x) for _, x in toxic)
     return ToxicityModel(stems, (missed + 0.5) / (missed + sizes.get(False, 0) + 10), trigrams)
 
 
@@ -114,23 +131,25 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
     Null, empty and stem-free texts get the model's base score.
     """
     harmless: set[str] = set()
-    found: dict[str, frozenset[str]] = {}
+    found: dict[str, str] = {}
+    sought = {s.rstrip("+") for s in model.stems}
 
     def evidence(text: str | None) -> set[str]:
         plain, spelled = _tokens(text, model.trigrams)
-        stems = {s for w in spelled for s in _stems(w) if s in model.stems}
+        words = set()
         for token in plain - harmless:
             if token not in found:
-                hits = frozenset(s for s in _stems(restored(token, model.trigrams)) if s in model.stems)
-                if not hits:
+                word = restored(token, model.trigrams)
+                if not _stems(word) & sought:
                     harmless.add(token)
                     continue
-                found[token] = hits
-            stems |= found[token]
+                found[token] = word
+            words.add(found[token])
+        stems = Counter(s for w in words | spelled for s in _stems(w) & sought)
         if len(harmless) + len(found) > REMEMBERED:
             harmless.clear()
             found.clear()
-        return stems
+        return _features(stems) & model.stems.keys()
 
     @F.pandas_udf("score double, evidence array<string>")
     def score(texts: pd.Series) -> pd.DataFrame:
