@@ -23,7 +23,9 @@ LONGEST_WORD = 32
 MIXED = re.compile(r"[^\W\d_][\d@$!|+(€£*#%]+[^\W\d_]|^[\d@$!|(€£][^\W\d_]{2}|[^\W\d_]{2}[\d@$|]$")
 STRETCHED = re.compile(r"([^\W\d_])\1\1")
 SPELLED = re.compile(r"(?<!\w)[^\W\d_](?:[ .\-_*][^\W_]){3,}(?!\w)")
+# Punctuation around a word. Before it, "!" and "(" may be its first letter.
 EDGES = ".,;:!?\"'()[]{}<>*#&%~-_=/\\"
+OPENING = EDGES.replace("!", "").replace("(", "")
 
 _CODES = np.zeros(256, np.int64)
 for _i, _c in enumerate(LETTERS, 1):
@@ -90,7 +92,7 @@ def decode(surface: str, trigrams: np.ndarray, spelled: bool = False) -> str:
 
 def restored(token: str, trigrams: np.ndarray) -> str:
     """A lower-case token without its outer punctuation, read as a plain word if it looks disguised."""
-    word = token.rstrip(EDGES).lstrip(EDGES.replace("(", ""))
+    word = token.rstrip(EDGES).lstrip(OPENING)
     if len(word) <= LONGEST_WORD and (MIXED.search(word) or STRETCHED.search(word)):
         return decode(word, trigrams)
     return word

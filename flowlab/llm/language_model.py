@@ -16,8 +16,9 @@ from flowlab.session import cut_lineage, ship_package
 END = ""
 # The recurrent model names this many words; any other word is one of the groups, told by its last byte.
 VOCABULARY, GROUPS = 2048, 16
-# Counts of this many words go to every task; counts of all others are joined.
-SHARED_COUNTS = 1 << 17
+# Counts of words that make up at least this share of all tokens go to every task, which are at most its inverse;
+# counts of all other words are joined.
+SHARED = 1e-6
 # Training reads whole texts in pieces of PIECE tokens. A round trains on one piece in STRIDE, another each round.
 PIECE, STRIDE, ROUNDS, RATE = 128, 8, 2, 0.01
 PRIOR = 0.1
@@ -127,7 +128,8 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
     ship_package(spark)
     counts = cut_lineage(count_words(docs, text_col))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(SHARED_COUNTS).toPandas()
+    top = counts.where((F.col("word") != END) & (F.col("n") >= SHARED * total)).toPandas().sort_values(
+        ["n", "word"], ascending=[False, True])
     ends = counts.where(F.col("word") == END).first()
     shared = {w.encode(): i for i, w in enumerate(top["word"])}
     n = top["n"].to_numpy(np.float64)

@@ -88,16 +88,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Learn toxic stems from labelled documents.
 
     Letter statistics for restoring words cover all of ``docs``. The classifier
-    is fitted on at most ``max_documents`` labelled rows, chosen by a hash of
-    their id; of their stems, the ``max_stems`` most frequent in toxic documents
+    is fitted on all labelled rows, or on about ``max_documents`` chosen by a hash
+    of their id if there are more; of their stems, the ``max_stems`` most frequent in toxic documents
     are weighed. Rows without a label or id teach nothing. Without toxic
     documents the model has no stems and scores every text alike, near zero.
     """
     ship_package(docs.sparkSession)
     trigrams = letter_trigrams(docs, text_col)
-    taught = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-              .select(F.col(id_col).alias("id"), (F.col(label_col) > 0).alias("toxic")).distinct()
-              .orderBy(F.xxhash64("id"), "toxic").limit(max_documents))
+    known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), (F.col(label_col) > 0).alias("toxic")).distinct()
+    draws = 1 << 31
+    taught = known.where(F.pmod(F.xxhash64("id"), F.lit(draws)) < draws * max_documents // max(1, known.count()))
 
     @F.pandas_udf("array<string>")
     def stems_of(texts: pd.Series) -> pd.Series:
