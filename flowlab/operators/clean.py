@@ -73,10 +73,16 @@ def cast_columns(df: DataFrame, dtype: str, cols: Sequence[str] | None = None) -
 
 
 def coerce_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Read text as numbers; unparsable text becomes null (never an error under ANSI mode)."""
+    """Read text as numbers; unparsable text becomes null (never an error under ANSI mode).
+
+    A trailing type letter, which a plain cast accepts (``1d``, ``2f``), makes a text unparsable.
+    """
+    def number(c: str) -> Column:
+        text = F.trim(F.col(c).cast("string"))
+        return F.when(~text.rlike("[0-9.][dDfF]$"), text.try_cast("double"))
+
     targets = set(cols)
-    return df.select(*[F.expr(f"try_cast(`{c}` as double)").alias(c) if c in targets else F.col(c)
-                       for c in df.columns])
+    return df.select(*[number(c).alias(c) if c in targets else F.col(c) for c in df.columns])
 
 
 def nonfinite_to_null(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -35,12 +35,13 @@ class Standardize:
         self.cols = list(cols)
         self.group_by = list(group_by)
 
-    def fit(self, df: DataFrame) -> "StandardizeModel":
+    def fit(self, df: DataFrame, where: Column | None = None) -> "StandardizeModel":
+        """Fit on the rows that meet ``where``; a group without such rows has moments too, null with n = 0."""
         if not self.cols:
             return StandardizeModel([], self.group_by, None)
         aggs = []
         for c in self.cols:
-            v = F.when(is_finite(c), F.col(c).cast("double"))
+            v = F.when(is_finite(c) if where is None else is_finite(c) & where, F.col(c).cast("double"))
             aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"), F.stddev_pop(v).alias(f"{c}__sd")]
         wide = df.groupBy(*self.group_by).agg(*aggs)
         return StandardizeModel(self.cols, self.group_by, wide)
@@ -247,11 +248,7 @@ def wiring_sets(edges: Sequence[tuple[int, int]], width: int) -> list[int]:
 
 
 def ring_edges(width: int) -> list[tuple[int, int]]:
-    """Default wiring: i -> (i + 1) mod width (a single edge for two wires)."""
-    if width < 2:
-        return []
-    if width == 2:
-        return [(0, 1)]
+    """Default wiring: i -> (i + 1) mod width."""
     return [(i, (i + 1) % width) for i in range(width)]
 
 
@@ -274,21 +271,22 @@ def cosine_interactions(inputs: Sequence[Column], edges: Sequence[tuple[int, int
 
 
 def wiring_masks_expr(edges: Column, width: Column) -> Column:
-    """Per-row closed form for a wiring stored as data (array<struct<src, dst>>).
+    """Bit masks of inputs, one per output, of a wiring stored as data (array<struct<src, dst>>).
 
-    Folds the edge list with ``aggregate``: the state is one bit mask per wire,
-    and an edge XORs the source's mask into the destination's.
+    Folds the edge list with ``aggregate``: the state is one mask per wire, and
+    an edge XORs the source's mask into the destination's. No edges mean a ring.
     """
-    init = F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.shiftleft(F.lit(1).cast("long"), i))
+    start = F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), i))
+    ring = F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.struct(
+        i.alias("src"), F.pmod(i + 1, width).alias("dst")))
     return F.aggregate(
-        edges, init,
-        lambda acc, e: F.transform(acc, lambda v, i: F.when(i == e["dst"], v.bitwiseXOR(F.element_at(acc, e["src"] + 1)))
-                                   .otherwise(v)))
+        F.when(F.size(edges) > 0, edges).otherwise(ring), start,
+        lambda masks, e: F.transform(masks, lambda m, i: F.when(
+            i == e["dst"], m.bitwiseXOR(F.element_at(masks, e["src"] + 1))).otherwise(m)))
 
 
-def apply_masks_expr(masks: Column, x: Column) -> Column:
-    """Output i = product of cos(x[j]) over the bits j of masks[i]."""
+def apply_masks_expr(masks: Column, cosines: Column) -> Column:
+    """Output i is the product of the cosines whose bits are set in masks[i]."""
     return F.transform(masks, lambda m: F.aggregate(
-        F.sequence(F.lit(0), F.size(masks) - 1), F.lit(1.0),
-        lambda acc, j: acc * F.when(F.shiftright(m, j).bitwiseAND(F.lit(1)) == 1,
-                                    F.cos(F.element_at(x, j + 1))).otherwise(F.lit(1.0))))
+        F.sequence(F.lit(0), F.size(masks) - 1), F.lit(1.0), lambda product, j: product * F.when(
+            F.getbit(m, j) == 1, F.element_at(cosines, j + 1)).otherwise(F.lit(1.0))))

@@ -11,8 +11,10 @@ cover [t - D, t + D] (D its (k+1)-th distance) the window is widened for that
 query alone, until the answer is provably exact. Work is linear in rows for
 well-spread data, and every step is a join on (class, position).
 
-Approximate search runs one fixed window over several seeded random
-projections and keeps the best candidates found; distances are always true.
+Approximate search splits each class into cells of bounded size, by medians
+along random directions, several times over with other directions. A row is
+compared with the rows of its own cells only, so the work per row does not grow
+with the table, and nor does the share of neighbours that every split cuts off.
 """
 
 from __future__ import annotations
@@ -20,11 +22,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlab.operators.ordering import with_positions
-from flowlab.session import shared_dir
+from flowlab.session import cut_lineage, shared_dir, ship_package
 
 _KEY = "__key"
 
@@ -68,15 +71,6 @@ def principal_axis(points: DataFrame, feats: str, dim: int) -> list[float]:
     return [float(v) for v in axis / np.linalg.norm(axis)]
 
 
-def random_axes(dim: int, count: int, seed: int) -> list[list[float]]:
-    if dim == 0:
-        return [[] for _ in range(count)]
-    rng = np.random.default_rng(seed)
-    axes = rng.normal(size=(count, dim))
-    axes /= np.linalg.norm(axes, axis=1, keepdims=True)
-    return [[float(v) for v in a] for a in axes]
-
-
 def collapse_vectors(points: DataFrame, cls: str, feats: str, keep: int) -> DataFrame:
     """One row per distinct (class, vector): multiplicity and the ``keep`` smallest row keys.
 
@@ -180,32 +174,98 @@ def knn_within_class(df: DataFrame, key_cols: Sequence[str], cls: str, feats: st
     return _expand(points, ordered, done, cls, feats, k, key_cols)
 
 
+# Distinct vectors of a cell, and sampled vectors that place the cuts around each cell.
+CELL_VECTORS, CELL_SAMPLE = 8_000, 50
+
+
+def fit_cells(sample: np.ndarray, depth: int, rng: np.random.Generator) -> tuple[np.ndarray, list[np.ndarray]]:
+    """One direction per level and, for each part that level divides, the median of its sample along it."""
+    axes = rng.normal(size=(depth, sample.shape[1]))
+    part, cuts = np.zeros(len(sample), np.int64), []
+    for level in range(depth):
+        along = sample @ axes[level]
+        order = np.lexsort((along, part))
+        edges = np.searchsorted(part[order], np.arange((1 << level) + 1))
+        cuts.append(np.array([np.median(along[order[a:b]]) if b > a else 0.0 for a, b in zip(edges, edges[1:])]))
+        part = 2 * part + (along > cuts[level][part])
+    return axes, cuts
+
+
+def cell_of(x: np.ndarray, axes: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
+    part = np.zeros(len(x), np.int64)
+    for axis, cut in zip(axes, cuts):
+        part = 2 * part + (x @ axis > cut[part])
+    return part
+
+
+def nearest_in_cell(x: np.ndarray, count: int, block: int = 256) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (row, other row, distance) of each row's ``count`` nearest others among the rows given."""
+    count = min(count, len(x) - 1)
+    if count < 1:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    centred = x - x.mean(0)
+    norms, rows, others = (centred * centred).sum(1), [], []
+    for at in range(0, len(x), block):
+        own = np.arange(at, min(at + block, len(x)))
+        near = norms - 2 * (centred[own] @ centred.T)
+        near[own - at, own] = np.inf
+        # A few spare candidates make up for the rounding of this shortcut.
+        some = min(count + 3, len(x) - 1)
+        others.append(np.argpartition(near, some - 1, axis=1)[:, :some])
+        rows.append(np.repeat(own, some))
+    rows, others = np.concatenate(rows), np.concatenate([o.ravel() for o in others])
+    away = np.sqrt(((x[rows] - x[others]) ** 2).sum(1))
+    order = np.lexsort((away, rows))
+    rows, others, away = rows[order], others[order], away[order]
+    first = np.searchsorted(rows, rows)
+    keep = np.arange(len(rows)) - first < count
+    return rows[keep], others[keep], away[keep]
+
+
 def approx_knn_within_class(df: DataFrame, key_cols: Sequence[str], cls: str, feats: str, dim: int, k: int = 5,
-                            projections: int = 4, window: int = 24, seed: int = 1337) -> DataFrame:
-    """Approximate k nearest same-class rows: candidates from fixed windows along seeded random
-    projections (plus the principal axis); distances are true, each row gets min(k, class size - 1)."""
-    keep = k + 1
-    points = _prepare(df, key_cols, cls, feats).checkpoint()
-    vectors = collapse_vectors(points, cls, feats, keep).checkpoint()
-    axes = [principal_axis(points, feats, dim)] + random_axes(dim, projections - 1, seed)
-    rounds = []
-    base = None
-    for axis in axes:
-        ordered = _ordered(vectors, cls, feats, axis)
-        if base is None:
-            base = ordered
-        lists = _window_round(ordered, ordered, cls, feats, dim, window, keep)
-        ids = ordered.select(cls, "__pos", feats)
-        rounds.append(lists.join(ids.withColumnRenamed("__pos", "__qpos"), [cls, "__qpos"]).select(
-            cls, feats, F.explode("__list").alias("__n")))
-    union = rounds[0]
-    for r in rounds[1:]:
-        union = union.unionByName(r)
-    union = union.dropDuplicates([cls, feats, "__n"])
-    w = Window.partitionBy(cls, feats).orderBy(F.col("__n.d"), F.col("__n.key"))
-    top = union.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= keep)
-    merged = top.groupBy(cls, feats).agg(F.array_sort(F.collect_list("__n")).alias("__list"))
-    base = base.checkpoint()
-    lists = merged.join(base.select(cls, feats, F.col("__pos").alias("__qpos")), [cls, feats]).select(
-        cls, "__qpos", "__list")
-    return _expand(points, base, lists, cls, feats, k, key_cols)
+                            trees: int = 6, seed: int = 1337) -> DataFrame:
+    """Approximate k nearest same-class rows of every row (self excluded); distances are true.
+
+    Each of ``trees`` sets of cuts puts a vector into one cell of about
+    ``CELL_VECTORS`` distinct vectors; the nearest found in any of its cells are
+    kept. A class that fits one cell is searched exactly. Cuts are placed by a
+    sample of ``CELL_SAMPLE`` vectors a cell; every row is in the index.
+    """
+    keep, spark = k + 1, df.sparkSession
+    ship_package(spark)
+    points = cut_lineage(_prepare(df, key_cols, cls, feats))
+    vectors = cut_lineage(collapse_vectors(points, cls, feats, keep).withColumn("__pos", F.monotonically_increasing_id()))
+    rng, cells = np.random.default_rng(seed), {}
+    for group, n in sorted(map(tuple, vectors.groupBy(cls).count().collect()), key=str):
+        depth = max(0, int(np.ceil(np.log2(n / CELL_VECTORS))))
+        some = vectors.where(F.col(cls).eqNullSafe(F.lit(group)) & (
+            F.pmod(F.xxhash64(feats), F.lit(1 << 31)) < (1 << 31) * (CELL_SAMPLE << depth) // n))
+        sample = np.array([r[0] for r in some.select(feats).collect()] if depth else [], float).reshape(-1, dim)
+        cells[group] = [fit_cells(sample, depth, rng) for _ in range(trees if depth else 1)]
+    given = spark.sparkContext.broadcast(cells)
+
+    def place(batches):
+        for batch in batches:
+            for group, part in batch.groupby(cls, dropna=False):
+                x = np.stack(part[feats]).astype(float).reshape(len(part), dim)
+                for tree, cuts in enumerate(given.value[None if pd.isna(group) else group]):
+                    yield part.assign(__tree=tree, __cell=cell_of(x, *cuts))
+
+    def search(part: pd.DataFrame) -> pd.DataFrame:
+        rows, others, away = nearest_in_cell(np.stack(part[feats]).astype(float).reshape(len(part), dim), keep)
+        ids = part["__pos"].to_numpy()
+        return pd.DataFrame({"__pos": ids[rows], "__other": ids[others], "__d": away})
+
+    kind = vectors.schema[cls].dataType.simpleString()
+    placed = vectors.select(cls, feats, "__pos").mapInPandas(
+        place, f"`{cls}` {kind}, `{feats}` array<double>, __pos long, __tree int, __cell long")
+    found = placed.groupBy(cls, "__tree", "__cell").applyInPandas(search, "__pos long, __other long, __d double")
+    own = vectors.select("__pos", F.col("__pos").alias("__other"), F.lit(0.0).alias("__d"))
+    pairs = found.groupBy("__pos", "__other").agg(F.min("__d").alias("__d")).union(own)
+    keys = vectors.select(F.col("__pos").alias("__other"), F.explode("__keys").alias(_KEY))
+    best = Window.partitionBy("__pos").orderBy("__d", _KEY)
+    lists = (pairs.join(keys, "__other").withColumn("__r", F.row_number().over(best)).where(F.col("__r") <= keep)
+             .groupBy("__pos").agg(F.array_sort(F.collect_list(F.struct(F.col("__d").alias("d"), F.col(_KEY).alias("key"))))
+                                   .alias("__list")))
+    lists = vectors.select(cls, "__pos").join(lists, "__pos").select(cls, F.col("__pos").alias("__qpos"), "__list")
+    return _expand(points, vectors, lists, cls, feats, k, key_cols)

@@ -8,8 +8,6 @@ the table; the test suite runs them on DuckDB and compares.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from flowlab.operators.features import Standardize
 from flowlab.operators.ordering import every_nth, with_positions
 from flowlab.operators.sampling import downsample_stratified, split_ordered, split_random, split_stratified
 from flowlab.session import cut_lineage, job_dir, table_path
-from flowlab.sources.sinks import materialize, new_run_dir, write_table
+from flowlab.sources.sinks import input_version, materialize, new_run_dir, write_table
 from flowlab.sources.tables import FLOW_KEY, read_flows, read_table
 
 # Name of benign traffic in each capture set (exact, case-sensitive).
@@ -113,8 +111,8 @@ GROUP BY fileset, label
 
 def dirty_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per capture set and numeric column: rows, nulls, NaN, infinities, negatives and zeros (one pass)."""
-    df = flows(spark, base_dir)
-    cols = numeric_flow_columns(df)
+    cols = numeric_flow_columns(read_table(spark, base_dir, "cic_flows"))
+    df = flows(spark, base_dir, columns=list(dict.fromkeys(["capture", "line_no", "fileset", *cols])))
     floats = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for c in cols:
@@ -322,7 +320,7 @@ def _ordered_split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def scaler_moments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standardization moments of flow measures over each capture set's training rows (file-order split)."""
     rows = _ordered_split_rows(spark, base_dir)
-    model = Standardize(SCALED_MEASURES, ["fileset"]).fit(rows.filter(F.col("split") == "train"))
+    model = Standardize(SCALED_MEASURES, ["fileset"]).fit(rows, F.col("split") == "train")
     return model.moments().select("fileset", "measure", F.col("n").cast("long"), "mean", "sd", "divisor")
 
 
@@ -345,7 +343,7 @@ SCALER_MOMENTS_SQL = _moments_sql()
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """All rows' measures standardized with their capture set's training-row moments."""
     rows = _ordered_split_rows(spark, base_dir)
-    model = Standardize(SCALED_MEASURES, ["fileset"]).fit(rows.filter(F.col("split") == "train"))
+    model = Standardize(SCALED_MEASURES, ["fileset"]).fit(rows, F.col("split") == "train")
     return model.transform(rows).select("capture", "line_no", "split", *SCALED_MEASURES)
 
 
@@ -373,10 +371,8 @@ def minimum_slice_scaled_duration(spark: SparkSession, base_dir: str) -> DataFra
     non-finite value dropped, first 80% train, flow_duration as ln(1+|x|)
     standardized on train: rows and mean scaled duration per (split, label).
     """
-    df = flows(spark, base_dir, filesets=["ids17"])
-    features = numeric_flow_columns(df)
-    kept = DropNullColumns(features).fit(df).kept
-    if "flow_duration" not in kept:
+    df = flows(spark, base_dir, filesets=["ids17"], columns=["capture", "line_no", "fileset", "label", "flow_duration"])
+    if not DropNullColumns(["flow_duration"]).fit(df).kept:
         return spark.createDataFrame([], "split string, label int, rows bigint, mean_scaled_duration double")
     rows = df.select("capture", "line_no", "fileset", binarize("label", "BENIGN").alias("label"),
                      log_magnitude("flow_duration").alias("flow_duration"))
@@ -408,9 +404,12 @@ RECONCILED_COLUMNS = ["capture", "line_no", "fileset", "protocol", "flow_duratio
                       "total_bwd_packets", "flow_bytes_per_s", "flow_packets_per_s", "label"]
 
 
-def reconcile_ids18(spark: SparkSession, base_dir: str) -> DataFrame:
-    """ids18 rows with the wide files appended by column name after dropping their extra columns."""
-    df = flows(spark, base_dir, filesets=["ids18", "ids18_wide"]).filter(
+def reconcile_ids18(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """ids18 rows with the wide files appended by column name after dropping their extra columns.
+
+    Given ``columns``, only those are read and de-duplicated; they must include the row key, file set and label.
+    """
+    df = flows(spark, base_dir, filesets=["ids18", "ids18_wide"], columns=columns).filter(
         F.col("label").isNull() | (F.col("label") != HEADER_LABEL))
     narrow = df.filter(F.col("fileset") == "ids18").drop(*NARROW_DROPPED)
     wide = df.filter(F.col("fileset") == "ids18_wide").drop(*WIDE_ONLY_COLUMNS)
@@ -419,7 +418,7 @@ def reconcile_ids18(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def union_reconciled(spark: SparkSession, base_dir: str) -> DataFrame:
     """The narrow and wide ids18 files as one table, columns matched by name."""
-    return reconcile_ids18(spark, base_dir).select(*RECONCILED_COLUMNS)
+    return reconcile_ids18(spark, base_dir, RECONCILED_COLUMNS)
 
 
 UNION_RECONCILED_SQL = """
@@ -439,8 +438,7 @@ IDS18_NUMERIC = ["flow_duration", "total_fwd_packets", "total_bwd_packets", "tot
 def clean_ids18(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned ids18 table: reconciled rows with no missing or non-finite numeric value, label 0/1."""
     from flowlab.operators.clean import drop_null_rows as drop_rows
-    df = reconcile_ids18(spark, base_dir)
-    df = df.drop(*[c for c in ("src_port", "dst_port") if c in df.columns])
+    df = reconcile_ids18(spark, base_dir, ["capture", "line_no", "fileset", *IDS18_NUMERIC, "label"])
     df = drop_rows(df, IDS18_NUMERIC)
     return df.select("capture", "line_no", *IDS18_NUMERIC[:-1], "protocol",
                      binarize("label", "Benign").alias("label"))
@@ -452,9 +450,8 @@ def materialize_clean_ids18(spark: SparkSession, base_dir: str, store_dir: str |
     The store is committed with a completion marker; a store without one (a
     stopped run) is rebuilt.
     """
-    source = table_path(base_dir, "cic_flows")
-    key = hashlib.md5(source.encode()).hexdigest()[:16]
-    path = store_dir or job_dir(spark, "clean_ids18", key)
+    version = input_version(spark, table_path(base_dir, "cic_flows"))
+    path = store_dir or job_dir(spark, "clean_ids18", version)
     return materialize(spark, path, lambda: clean_ids18(spark, base_dir))
 
 

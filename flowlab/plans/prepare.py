@@ -67,12 +67,17 @@ def keep_per_split(rows: DataFrame, keep: float, stratified: bool, seed: int = 1
 
 
 def finish(spark: SparkSession, name: str, rows: DataFrame, feature_names: Sequence[str],
-           out_dir: str | None, extra: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Write rows partitioned by split, the feature names and fitted state; return the written rows."""
+           out_dir: str | None, extra: dict[str, DataFrame] | None = None, batches: DataFrame | None = None) -> DataFrame:
+    """Write rows partitioned by split, the feature names, fitted state and training batches; return the written rows.
+
+    Fitted state is small and goes to one file. Batches grow with the rows: they are written in parallel, in order.
+    """
     root = new_run_dir(out_dir or job_dir(spark, name))
     write_names(spark, list(feature_names), root + "/feature_names")
     for label, frame in (extra or {}).items():
         write_table(frame.coalesce(1), f"{root}/{label}")
+    if batches is not None:
+        write_table(batches.repartitionByRange("batch_id").sortWithinPartitions("rank"), root + "/batches")
     write_splits(rows.select(*OUTPUT_COLUMNS), root + "/rows")
     written = spark.read.parquet(root + "/rows")
     return written.select(F.col("row_id").cast("long"), "split", "synthetic", "features", F.col("label").cast("int"))
@@ -110,7 +115,7 @@ def prepare_ids17_binary(spark: SparkSession, base_dir: str, keep: float = 0.001
     out = train.select(*OUTPUT_COLUMNS).unionByName(test)
     batches = training_batches(train.filter(F.col("split") == "train").select("row_id", "label"), ["row_id"], 64, seed)
     return finish(spark, "prepare_ids17_binary", out, names, out_dir,
-                  {"moments": model.moments(), "batches": batches.select("batch_id", "rank", "row_id", "label")})
+                  {"moments": model.moments()}, batches.select("batch_id", "rank", "row_id", "label"))
 
 
 def prepare_ids18_binary(spark: SparkSession, base_dir: str, every: int = 1, keep: float = 0.01, seed: int = 1337,
@@ -230,7 +235,8 @@ def prepare_unsw_binary(spark: SparkSession, base_dir: str, keep: float = 0.001,
                                 names_from_dictionary + [c for c in records.columns if c not in data_cols])
     records = cut_lineage(with_positions(records.withColumn("__all", F.lit(1)), ["__all"], ["shard", "line_no"],
                                          name="row_id"))
-    repaired = unsw_plans.repaired_records(records).drop(*UNSW_DROPPED, "attack_cat")
+    # The attack category is still there when rows with a dash or a null go, and is dropped after.
+    repaired = unsw_plans.repaired_records(records).drop(*UNSW_DROPPED)
     kept_cols = [c for c in repaired.columns if c not in ("shard", "line_no", "row_id", "__all")]
     strings = [f.name for f in repaired.schema.fields if f.name in kept_cols and f.dataType.typeName() == "string"]
     no_dash = None
@@ -238,7 +244,7 @@ def prepare_unsw_binary(spark: SparkSession, base_dir: str, keep: float = 0.001,
         cond = F.col(c) != F.lit("-")
         no_dash = cond if no_dash is None else no_dash & cond
     cleaned = drop_null_rows(repaired, kept_cols)
-    cleaned = cleaned.filter(no_dash) if no_dash is not None else cleaned
+    cleaned = (cleaned.filter(no_dash) if no_dash is not None else cleaned).drop("attack_cat")
     numeric = numeric_columns(cleaned.schema, exclude=("line_no", "row_id", "label", "__all"))
     cleaned = cleaned.select(*[log_magnitude(c).alias(c) if c in numeric else F.col(c) for c in cleaned.columns])
     encoder = OneHot(["proto", "service", "state"]).fit(cleaned)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from flowlab.functions.columns import clean_text, is_finite, log_magnitude, numeric_columns, replace_pattern
 from flowlab.operators.clean import flag_at_least
-from flowlab.operators.features import CategoryCodes, EncodeLabel, cosine_interactions, l2_normalize, vocabulary_frame
+from flowlab.operators.features import (CategoryCodes, EncodeLabel, apply_masks_expr, l2_normalize, vocabulary_frame,
+                                        wiring_masks_expr)
 from flowlab.session import job_dir
 from flowlab.sources.sinks import new_run_dir, write_table
 from flowlab.sources.tables import read_table
@@ -156,32 +157,27 @@ def set_features(df: DataFrame) -> list[str]:
     return numeric_columns(df.schema, exclude=("id", "label"))
 
 
-MAX_TRIALS_PER_SEARCH = 100_000
+# Wirings that one copy of a record meets at a time.
+TRIALS_PER_BLOCK = 1_000
 
 
 def cosine_interactions_by_trial(spark: SparkSession, base_dir: str, search_id: str | None = None) -> DataFrame:
     """Each trial's wiring applied to each record: products of cosines of ln(1+|x|) inputs.
 
-    The trials of one search are few (a search scores tens to thousands of
-    wirings) and are checked against a bound before their wirings are turned
-    into expressions; each record then computes every trial's outputs in one
-    code-generated projection.
+    The result has a row for every trial and record. Trials are joined as data,
+    in blocks, so neither their number nor that of the records is limited.
     """
     trials = read_table(spark, base_dir, "trials", ["trial_id", "search_id", "n_wires", "edges"])
     if search_id is None:
         first = trials.agg(F.min("search_id").alias("s")).first()
         search_id = first["s"] if first else None
     chosen = trials.filter(F.col("search_id") == search_id)
-    if chosen.limit(MAX_TRIALS_PER_SEARCH + 1).count() > MAX_TRIALS_PER_SEARCH:
-        raise ValueError(f"search {search_id} has more than {MAX_TRIALS_PER_SEARCH} trials")
-    wirings = [(r["trial_id"], r["n_wires"], [(e["src"], e["dst"]) for e in r["edges"]]) for r in chosen.collect()]
+    blocks = 1 + chosen.count() // TRIALS_PER_BLOCK
+    wirings = chosen.select("trial_id", wiring_masks_expr(F.col("edges"), F.col("n_wires")).alias("masks"),
+                            F.pmod(F.xxhash64("trial_id"), F.lit(blocks)).alias("block"))
     sets = read_table(spark, base_dir, "unsw_sets")
-    features = set_features(sets)
-    inputs = [log_magnitude(c) for c in features]
-    if not wirings:
-        return spark.createDataFrame([], "trial_id bigint, set_name string, id bigint, outputs array<double>")
-    per_trial = [F.struct(F.lit(tid).cast("long").alias("trial_id"),
-                          cosine_interactions(inputs[:width], edges).alias("outputs"))
-                 for tid, width, edges in wirings]
-    out = sets.select("set_name", "id", F.explode(F.array(*per_trial)).alias("t"))
-    return out.select("t.trial_id", "set_name", "id", "t.outputs")
+    cosines = F.array(*[F.cos(log_magnitude(c)) for c in set_features(sets)])
+    records = sets.select("set_name", "id", cosines.alias("cosines"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+    return records.join(wirings, "block").select(
+        "trial_id", "set_name", "id", apply_masks_expr(F.col("masks"), F.col("cosines")).alias("outputs"))

@@ -88,9 +88,11 @@ def read_with_dictionary(spark: SparkSession, paths: Sequence[str], dictionary:
 
 
 def read_typed(spark: SparkSession, path: str, categorical: Sequence[str] = ()) -> DataFrame:
-    """A CSV with a header and inferred number columns; the listed columns stay text (categories)."""
-    df = spark.read.option("header", "true").option("inferSchema", "true").csv(path)
-    return df.select(*[F.col(c).cast("string").alias(c) if c in categorical else F.col(c) for c in df.columns])
+    """A CSV with a header and inferred number columns; the listed columns keep their text as it is (``007``)."""
+    reader = spark.read.option("header", "true")
+    inferred = reader.option("inferSchema", "true").csv(path).schema
+    fields = [T.StructField(f.name, T.StringType()) if f.name in categorical else f for f in inferred]
+    return spark.read.option("header", "true").schema(T.StructType(fields)).csv(path)
 
 
 def read_conn_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

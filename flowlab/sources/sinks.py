@@ -7,6 +7,7 @@ A complete write is marked by Spark's ``_SUCCESS`` file, written at job commit.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -27,6 +28,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """A name for the present state of a stored table: its path and the names, sizes and times of its files.
+
+    Results kept under this name are built again once files are added or replaced.
+    """
+    fs, hpath = _fs(spark, path)
+    seen = [path]
+    if fs.exists(hpath):
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(seen)).encode()).hexdigest()[:16]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -74,8 +90,16 @@ def materialize(spark: SparkSession, root: str, build: Callable[[], DataFrame])
     return spark.read.parquet(done)
 
 
-def write_splits(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write rows partitioned by ``split`` so each split is its own folder (pruned on read)."""
+def write_splits(df: DataFrame, path: str, fmt: str = "parquet", feature_names: Sequence[str] | None = None) -> str:
+    """Write rows partitioned by ``split`` so each split is its own folder (pruned on read).
+
+    Given ``feature_names``, the ``features`` array becomes one column per name, as text formats need.
+    """
+    if feature_names is not None:
+        values = [F.col("features")[i].alias(n) for i, n in enumerate(feature_names)]
+        df = df.select(*[c for c in df.columns if c != "features"], *values)
+    elif fmt == "csv" and "features" in df.columns:
+        raise ValueError("CSV has no arrays: give the feature names")
     return write_table(df, path, partition_by=["split"], fmt=fmt)
 
 

@@ -92,3 +92,23 @@ def test_small_class_gets_all_others(spark):
         .filter("count != 2").count() == 0
     approx = approx_knn_within_class(df, ["capture", "line_no"], "attack", "features", 2, k=5)
     assert approx.filter(F.col("capture") == "f1").count() == 9 * 5
+
+
+def test_cells_keep_recall_when_classes_span_many(spark, monkeypatch):
+    from flowlab.operators import neighbors
+
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(12_000, 6))
+    x[6_000:] = np.round(x[6_000:], 1)
+    df = spark.createDataFrame([(i, i % 2, v.tolist()) for i, v in enumerate(x)], "id long, kind int, x array<double>")
+    monkeypatch.setattr(neighbors, "CELL_VECTORS", 1_000)
+    got = neighbors.approx_knn_within_class(df, ["id"], "kind", "x", 6).toPandas()
+    assert len(got) == 5 * len(x) and not got.duplicated(["id", "neighbour_id"]).any()
+    away = np.sqrt(((x[got.id] - x[got.neighbour_id]) ** 2).sum(1))
+    assert np.allclose(away, got.distance) and (got.id % 2 == got.neighbour_id % 2).all()
+    hits = total = 0
+    for i, part in list(got.groupby("id"))[::40]:
+        d = np.sqrt(((x[i % 2::2] - x[i]) ** 2).sum(1))
+        hits += (part.distance <= np.sort(d)[5] + 1e-9).sum()
+        total += len(part)
+    assert hits / total >= 0.9
