@@ -73,9 +73,8 @@ def plan_mixture(tokens: dict[str | None, int], max_passes: float | None = None,
 
 def count_tokens(text: Column) -> Column:
     """Words set apart by white space; null and blank texts have none."""
-    trimmed = F.trim(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"\s+", " "))
-    return F.when(trimmed == "", 0).otherwise(
-        F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "))) + 1).cast("long")
+    spaced = F.translate(F.coalesce(text.cast("string"), F.lit("")), "\t\n\x0b\f\r", "     ")
+    return F.size(F.array_remove(F.split(spaced, " "), "")).cast("long")
 
 
 def _draw(*parts: Column | int) -> Column:
