@@ -20,9 +20,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Only 128-bit hashes of the texts are counted over the whole table. Rows that
     share one are then grouped by their text, which compares the bytes, so
-    texts that only share a hash come apart. The copies a task holds collapse
-    before they travel, so a text that fills a third of the table is as cheap
-    as any other. A row finds its group by the digest that it returns anyway.
+    texts that only share a hash come apart. A row finds its group by the
+    digest that it returns anyway. Where the shared hashes are too many to
+    broadcast, rows meet them in a join by hash, copies of one text together.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep is 'smallest' or 'largest'")
