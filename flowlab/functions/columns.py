@@ -41,6 +41,16 @@ def finite_or_null(c: str | Column) -> Column:
     return F.when(is_finite(x), x)
 
 
+def strict_number(c: str | Column) -> Column:
+    """Text read as a double: decimal numbers and infinities, spaces around them ignored; anything else is null.
+
+    A plain cast also accepts a trailing type letter (``1d``, ``2f``) and ``NaN``.
+    """
+    text = F.trim(col_of(c))
+    number = text.rlike(r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))$")
+    return F.when(number, text.try_cast("double"))
+
+
 def log_magnitude(c: str | Column) -> Column:
     """ln(1 + |x|): compresses heavy tails; the sign is lost, NaN stays NaN, an infinity gives +inf."""
     return F.log1p(F.abs(col_of(c).cast("double")))

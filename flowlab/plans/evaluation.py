@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlab.functions.columns import safe_ratio
 from flowlab.operators import metrics as M
 from flowlab.session import job_dir
 from flowlab.sources.sinks import new_run_dir, write_table
@@ -128,6 +131,50 @@ FROM ({EVALUATE_BINARY_MODELS_SQL})
 """
 
 
+def compare_models_paired(spark: SparkSession, base_dir: str) -> DataFrame:
+    """McNemar's test for every pair of binary models over the records that both scored, at their tuned thresholds.
+
+    Records on which the same models were right and wrong are counted together first, so pairs are made once per
+    such pattern and not once per record.
+    """
+    scores = binary_scores(spark, base_dir)
+    thresholds = M.best_threshold(M.pr_curve(scores, BY_MODEL), BY_MODEL).select("model_id", "threshold")
+    latest = scores.groupBy("model_id", "record_key").agg(F.max(F.struct("scored_at", "score", "label")).alias("s"))
+    judged = latest.join(thresholds, "model_id").select(
+        "record_key", F.col("s.label").alias("label"), "model_id",
+        (M.predictions(F.col("s.score"), F.col("threshold")) == F.col("s.label")).alias("right"))
+    patterns = judged.groupBy("record_key", "label").agg(
+        F.array_sort(F.collect_list(F.struct("model_id", "right"))).alias("models")).groupBy("models").agg(
+        F.count(F.lit(1)).alias("n"))
+    pairs = patterns.select("n", "models", F.posexplode("models").alias("i", "a")).select(
+        "n", "a", F.explode(F.slice("models", F.col("i") + 2, F.size("models"))).alias("b"))
+    a, b = F.col("a.right"), F.col("b.right")
+    cells = {"both_right": a & b, "only_a_right": a & ~b, "only_b_right": ~a & b, "both_wrong": ~a & ~b}
+    counts = pairs.groupBy(F.col("a.model_id").alias("model_a"), F.col("b.model_id").alias("model_b")).agg(
+        *[F.sum(F.when(cell, F.col("n")).otherwise(0)).alias(name) for name, cell in cells.items()])
+    only_a, only_b = F.col("only_a_right"), F.col("only_b_right")
+    excess = F.greatest(F.abs(only_a - only_b) - 1, F.lit(0)).cast("double")
+    tested = counts.withColumn("statistic", safe_ratio(excess * excess, only_a + only_b))
+    # One row per pair of models: the only step in Python, as Spark has no error function.
+    tail = F.udf(lambda x: math.erfc(math.sqrt(x / 2)), "double")
+    return tested.withColumn("p_value", tail("statistic"))
+
+
+COMPARE_MODELS_PAIRED_SQL = f"""
+WITH j AS (SELECT u.model_id, record_key, label, CAST(score > threshold AS INTEGER) = label AS ok
+           FROM (SELECT DISTINCT ON (model_id, record_key) * FROM {_USABLE_SQL}
+                 ORDER BY model_id, record_key, scored_at DESC, score DESC, label DESC) u
+           JOIN ({BEST_THRESHOLD_SQL}) b USING (model_id)),
+c AS (SELECT a.model_id AS model_a, b.model_id AS model_b, count(*) FILTER (WHERE a.ok AND b.ok) AS both_right,
+        count(*) FILTER (WHERE a.ok AND NOT b.ok) AS only_a_right,
+        count(*) FILTER (WHERE b.ok AND NOT a.ok) AS only_b_right,
+        count(*) FILTER (WHERE NOT a.ok AND NOT b.ok) AS both_wrong
+      FROM j a JOIN j b ON a.record_key = b.record_key AND a.label = b.label AND a.model_id < b.model_id GROUP BY ALL)
+SELECT *, CASE WHEN only_a_right + only_b_right = 0 THEN 0
+  ELSE greatest(abs(only_a_right - only_b_right) - 1, 0) ** 2 / (only_a_right + only_b_right) END AS statistic FROM c
+"""
+
+
 # ---- ten-class ---------------------------------------------------------------
 
 def class_scores(spark: SparkSession, base_dir: str, rule: str = "argmax") -> DataFrame:

@@ -101,8 +101,17 @@ def prepare_ids17_binary(spark: SparkSession, base_dir: str, keep: float = 0.001
                          out_dir: str | None = None) -> DataFrame:
     """ids17 captures to log-scaled, standardized, class-balanced train / validation / test rows."""
     df = flows(spark, base_dir, filesets=["ids17"])
-    candidates = numeric_columns(df.schema, exclude=("line_no",))
-    names = DropNullColumns(candidates).fit(df).kept
+    out, names, moments, batches = ids17_splits(df, numeric_columns(df.schema, exclude=("line_no",)), keep, seed, k)
+    return finish(spark, "prepare_ids17_binary", out, names, out_dir, {"moments": moments}, batches)
+
+
+def ids17_splits(df: DataFrame, measures: Sequence[str], keep: float = 0.001, seed: int = 1337,
+                 k: int = 5) -> tuple[DataFrame, list[str], DataFrame, DataFrame]:
+    """Split rows of one capture set, the names of their features, the scaler's moments and the training batches.
+
+    ``df`` has capture, line_no, fileset, label and the measures. A measure with a missing value is dropped.
+    """
+    names = DropNullColumns(list(measures)).fit(df).kept
     rows = df.select("capture", "line_no", "fileset", binarize("label", "BENIGN").alias("label"), *names)
     rows = cut_lineage(split_ordered(rows, ["fileset"], ["capture", "line_no"], 0.8, position="row_id"))
     scaled, model = scaled_features(rows, names, F.col("split") == "train")
@@ -114,8 +123,7 @@ def prepare_ids17_binary(spark: SparkSession, base_dir: str, keep: float = 0.001
                                        stratified=False, seed=seed))
     out = train.select(*OUTPUT_COLUMNS).unionByName(test)
     batches = training_batches(train.filter(F.col("split") == "train").select("row_id", "label"), ["row_id"], 64, seed)
-    return finish(spark, "prepare_ids17_binary", out, names, out_dir,
-                  {"moments": model.moments()}, batches.select("batch_id", "rank", "row_id", "label"))
+    return out, names, model.moments(), batches.select("batch_id", "rank", "row_id", "label")
 
 
 def prepare_ids18_binary(spark: SparkSession, base_dir: str, every: int = 1, keep: float = 0.01, seed: int = 1337,
