@@ -32,10 +32,15 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, once even if it is stored twice."""
-    groups = simhash_groups(docs, shingle_words=4, radius=4)
-    stays = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("stays")).distinct()
-    return docs.join(stays, F.col("doc_id").eqNullSafe(F.col("stays")), "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near copies, once even if it is stored twice.
+
+    Documents without an id come last. Different texts under one id are different documents.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    keyed = docs.withColumn("__key", key)
+    groups = simhash_groups(keyed, id_col="__key", shingle_words=4, radius=4)
+    stays = groups.where(F.col("__key") == F.col("component_id")).select("__key").distinct()
+    return keyed.join(stays, "__key", "left_semi").dropDuplicates(["__key"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,3 +26,12 @@ def test_stages_take_odd_rows_and_nothing(spark, tmp_path):
         assert bool(out) == (name == "some")
         if out:
             assert {32} <= {r.doc_id for r in out} and all(r.n_tokens == len(r.token_ids) for r in out)
+
+
+def test_missing_and_reused_ids_lose_no_text(spark, tmp_path):
+    texts = ["the river runs past the old mill and on to the sea", "bread is baked at night and sold before the sun is up",
+             "nobody had told them that the last train left at nine", "a good map shows what is there and leaves out the rest"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (9, texts[2]), (None, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, left), key=str) == sorted(rows[:4], key=str)
