@@ -19,8 +19,8 @@ VOCABULARY, GROUPS = 2048, 16
 # Counts of words that make up at least this share of all tokens go to every task, which are at most its inverse;
 # counts of all other words are joined.
 SHARED = 1e-6
-# Training reads whole texts in pieces of PIECE tokens. A round trains on one piece in STRIDE, another each round.
-PIECE, STRIDE, ROUNDS, RATE = 128, 8, 2, 0.01
+# Every text is read whole in one of the rounds; the models of all tasks are averaged after each.
+ROUNDS, RATE = 2, 0.01
 PRIOR = 0.1
 
 
@@ -68,44 +68,26 @@ def count_words(docs: DataFrame, text_col: str) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _pieces(docs: DataFrame, text_col: str, shared) -> DataFrame:
-    """Training pieces as model outputs, with the round that reads them."""
-    def cut(batches):
-        place = 0
-        for batch in batches:
-            rounds, pieces = [], []
-            for text in batch["text"]:
-                ids = _outputs(shared.value, tokens(text))[1]
-                for at in range(0, len(ids), PIECE):
-                    place += 1
-                    if place % STRIDE < ROUNDS:
-                        rounds.append(place % STRIDE)
-                        pieces.append(ids[at:at + PIECE])
-            yield pd.DataFrame({"round": pd.Series(rounds, dtype="int32"), "ids": pieces})
-
-    return docs.select(F.col(text_col).cast("string").alias("text")).mapInPandas(cut, "round int, ids array<int>")
-
-
-def _trained(pieces: DataFrame, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Train a copy of the weights in each task and average them, each by the tokens it has read.
+def _trained(texts: DataFrame, shared, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Train a copy of the weights in each task on whole texts and average them, each by the tokens it has read.
 
     The average is taken by a grouped sum, so only one set of weights reaches the driver.
     """
     shapes = {k: v.shape for k, v in weights.items()}
-    given = pieces.sparkSession.sparkContext.broadcast(weights)
+    given = texts.sparkSession.sparkContext.broadcast(weights)
 
     def train(batches):
         own, moments, read = {k: v.copy() for k, v in given.value.items()}, {}, 0
         for batch in batches:
-            texts = [np.asarray(x, np.int32) for x in batch["ids"]]
-            if texts:
-                recurrent.train(own, texts, 0, RATE, moments)
-                read += sum(map(len, texts))
+            sequences = [_outputs(shared.value, tokens(text))[1] for text in batch["text"]]
+            if sequences:
+                recurrent.train(own, sequences, 0, RATE, moments)
+                read += sum(map(len, sequences))
         if read:
             flat = np.concatenate([own[k].ravel() for k in shapes]).astype(np.float64)
             yield pd.DataFrame({"at": np.arange(len(flat)), "n": read, "value": flat * read})
 
-    rows = (pieces.select("ids").mapInPandas(train, "at long, n long, value double").groupBy("at")
+    rows = (texts.mapInPandas(train, "at long, n long, value double").groupBy("at")
             .agg((F.sum("value") / F.sum("n")).alias("value")).toPandas())
     if not len(rows):
         return weights
@@ -118,11 +100,10 @@ def _trained(pieces: DataFrame, weights: dict[str, np.ndarray]) -> dict[str, np.
 
 
 def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
-    """Count the words of all texts and train the recurrent model on pieces from throughout them.
+    """Count the words of all texts and train the recurrent model on them.
 
-    Counts cover every token. Training reads a fixed share of the tokens
-    (``ROUNDS`` pieces in ``STRIDE``), so it grows with the corpus. An empty
-    table gives a model that knows no word.
+    Both cover every token. Training carries its state through each text, from
+    the first word to the end. An empty table gives a model that knows no word.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -144,9 +125,9 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
     outputs[1:1 + len(n[:VOCABULARY - 1])] = n[:VOCABULARY - 1]
     outputs[VOCABULARY:] = groups[1]
     weights = recurrent.new_weights(outputs, VOCABULARY)
-    pieces = cut_lineage(_pieces(docs, text_col, spark.sparkContext.broadcast(shared)))
+    texts, known = docs.select(F.col(text_col).cast("string").alias("text")), spark.sparkContext.broadcast(shared)
     for i in range(ROUNDS):
-        weights = _trained(pieces.where(F.col("round") == i), weights)
+        weights = _trained(texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == i), known, weights)
     log_counts = np.log10(np.append(n, outputs[0]) + PRIOR)
     return LanguageModel(counts, int(total), int(distinct), shared, log_counts,
                          np.log10(groups[1] + PRIOR * (groups[0] + 1)), weights)

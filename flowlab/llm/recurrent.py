@@ -184,8 +184,10 @@ def train(w: dict[str, np.ndarray], texts: list[np.ndarray], start: int, rate: f
     given, target, owner, carry = _lanes(texts, lanes, start)
     state, losses = np.zeros((given.shape[1], HIDDEN), np.float32), []
     for at in range(0, len(given), WINDOW):
-        cut = slice(at, at + WINDOW)
-        grads, state, loss = gradients(w, given[cut], target[cut], owner[cut] >= 0, carry[cut], state)
+        # Lanes that have ended take no more part.
+        cut, busy = slice(at, at + WINDOW), owner[at] >= 0
+        grads, state[busy], loss = gradients(w, given[cut, busy], target[cut, busy], owner[cut, busy] >= 0,
+                                             carry[cut, busy], state[busy])
         losses.append(loss)
         step = moments["step"] = moments.get("step", 0) + 1
         for k, g in grads.items():

@@ -99,3 +99,11 @@ def test_likelihoods(spark):
     assert sum(by_id[i].score for i in range(50)) > 0.8 * sum(by_id[i].base_score for i in range(50))
     assert len(rows) == len(asked) + 1
     assert score_documents(train.limit(0), fit_language_model(train.limit(0))).count() == 0
+
+
+def test_the_middle_of_a_text_is_not_taken_for_its_beginning(spark):
+    rng = random.Random(3)
+    texts = ["opening " + " ".join(rng.choices(WORDS, k=rng.randint(130, 200))) for _ in range(8000)]
+    model = fit_language_model(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1))
+    first = np.array([model.shared[b"opening"] + 1], np.int32)
+    assert recurrent.score(model.weights, [first], 0)[0] > math.log(0.6)
