@@ -13,9 +13,12 @@ from flowlab.llm.bpe import encode_documents, load_tokenizer
 from flowlab.llm.chat_format import format_conversations, read_turns, unescape
 from flowlab.llm.embedding_dedup import embedding_groups
 from flowlab.llm.exact_dedup import exact_duplicates
+from flowlab.llm.filter_audit import audit_filters, document_failures
+from flowlab.llm.infilling import infill_digests
 from flowlab.llm.language_model import fit_language_model, score_documents
 from flowlab.llm.line_dedup import drop_recurring_lines
 from flowlab.llm.mixing import mix_sources
+from flowlab.llm.scaled_sketch import as_text, likeness, sketch_edits
 from flowlab.llm.simhash import simhash_groups
 from flowlab.llm.toxicity import fit_toxicity, toxicity
 from flowlab.llm.url_filter import match_lists
@@ -113,3 +116,23 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 def listed_pages(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Lists that named each page's host when it was fetched."""
     return match_lists(captures, entries)
+
+
+def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike the copy and the next document are to it."""
+    found = sketch_edits(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
+    return found.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                        as_text(F.col("sketch")).alias("fingerprint"), as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+                        likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+                        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, for every order in which they could be applied."""
+    failures = document_failures(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return audit_filters(failures, {f: f for f in "ABCDE"}, {"good_lost": "good", "toxic_lost": "toxic"})
+
+
+def infilled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document in fill-in-the-middle form and of the text rebuilt from it."""
+    return infill_digests(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
