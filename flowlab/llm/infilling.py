@@ -20,6 +20,8 @@ from flowlab.session import ship_package
 
 PREFIX, SUFFIX, MIDDLE = MARKERS = ("<P>", "<S>", "<M>")
 PIECE = 1 << 15
+# Characters of text that a task sorts at a time.
+TASK_CHARS = 1 << 25
 # Place of each part in the original text; what follows them all is the row's description.
 ORIGINAL = {PREFIX: 0, MIDDLE: 1, SUFFIX: 2}
 LAST = 3
@@ -98,8 +100,9 @@ def infill_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         yield (row[0], 0), (row[1], len(text), form, *sizes)
         yield from (((row[0], at), piece) for at, piece in enumerate(cut_document(text, form, start, end), 1))
 
+    chars = docs.agg(F.sum(F.length(F.col(text_col).cast("string")))).first()[0] or 0
     rows = docs.select(F.monotonically_increasing_id(), id_col, F.col(text_col).cast("string")).rdd
-    return sort_pieces(rows.flatMap(cut), max(1, 2 * rows.getNumPartitions()))
+    return sort_pieces(rows.flatMap(cut), max(1, rows.getNumPartitions(), chars // TASK_CHARS))
 
 
 def sort_pieces(pieces: RDD, partitions: int) -> RDD:
