@@ -1,20 +1,20 @@
-"""Nearest neighbours within a class, without comparing all pairs.
+"""Nearest neighbours within a class from a metric tree in two levels, without comparing all pairs.
 
 Rows with identical feature vectors are first collapsed into one distinct
-vector (with its multiplicity and its k+1 smallest row keys), so a vector
-stored many times costs one comparison, not a quadratic block. Distinct
-vectors are ordered along a projection t = w.x (the class-pooled principal
-axis for exact search); since |t_p - t_q| <= ||p - q||, a query only needs the
-vectors whose t lies within its current k-th distance. Each query starts with
-a window of 2m+1 neighbours in t order; if the window's t-range does not yet
-cover [t - D, t + D] (D its (k+1)-th distance) the window is widened for that
-query alone, until the answer is provably exact. Work is linear in rows for
-well-spread data, and every step is a join on (class, position).
-
-Approximate search splits each class into cells of bounded size, by medians
-along random directions, several times over with other directions. A row is
-compared with the rows of its own cells only, so the work per row does not grow
-with the table, and nor does the share of neighbours that every split cuts off.
+vector (with its k+1 smallest row keys), so a vector stored many times costs one
+comparison. The upper level of the tree cuts each class into cells along single
+features. A bounded sample places these cuts, and one bounding box per cell is
+all that is broadcast. The lower level is built by the task that holds a cell:
+it halves the cell's rows until they fit small leaves.
+
+A row first searches its own cell. The distance of the farthest neighbour found
+there tells which other cells can hold a nearer row, because a box is never
+farther away than what is in it; only those are searched as well. Leaves are
+passed over in the same way. The work per row follows the number of leaves
+around it and not the size of the table.
+
+Approximate search is the same, but a row visits only the few nearest of the
+other cells.
 """
 
 from __future__ import annotations
@@ -27,245 +27,273 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlab.operators.ordering import with_positions
-from flowlab.session import cut_lineage, shared_dir, ship_package
+from flowlab.session import cut_lineage, ship_package
 
 _KEY = "__key"
-
-
-def _dot(feats: Column, w: Sequence[float]) -> Column:
-    out = F.lit(0.0) if not w else None
-    for i, wi in enumerate(w):
-        term = F.element_at(feats, i + 1) * F.lit(float(wi))
-        out = term if out is None else out + term
-    return out
-
-
-def _distance(a: Column, b: Column, dim: int) -> Column:
-    sq = F.lit(0.0) if dim == 0 else None
-    for i in range(1, dim + 1):
-        d = F.element_at(a, i) - F.element_at(b, i)
-        sq = d * d if sq is None else sq + d * d
-    return F.sqrt(sq)
-
-
-def principal_axis(points: DataFrame, feats: str, dim: int) -> list[float]:
-    """Leading eigenvector of the feature covariance, from one aggregation of d + d^2 sums."""
-    if dim == 0:
-        return []
-    x = [F.element_at(feats, i + 1) for i in range(dim)]
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(x[i]).alias(f"s{i}") for i in range(dim)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(dim) for j in range(i, dim)]
-    row = points.agg(*aggs).first()
-    n = row["n"] or 0
-    if n < 2:
-        return [1.0] + [0.0] * (dim - 1)
-    mean = np.array([row[f"s{i}"] / n for i in range(dim)])
-    cov = np.zeros((dim, dim))
-    for i in range(dim):
-        for j in range(i, dim):
-            cov[i, j] = cov[j, i] = row[f"p{i}_{j}"] / n - mean[i] * mean[j]
-    vals, vecs = np.linalg.eigh(cov)
-    axis = vecs[:, int(np.argmax(vals))]
-    if not np.all(np.isfinite(axis)) or np.linalg.norm(axis) == 0:
-        return [1.0] + [0.0] * (dim - 1)
-    return [float(v) for v in axis / np.linalg.norm(axis)]
+# Distinct vectors of a leaf and, as far as MAX_CELLS allows, of a cell. Sampled vectors that place the cuts around each cell.
+LEAF_VECTORS, CELL_VECTORS, MAX_CELLS, CELL_SAMPLE = 64, 20_000, 1_024, 32
+# Visitors of one cell that a task takes; cells with more are searched by several tasks.
+TASK_VISITORS = 200_000
 
 
 def collapse_vectors(points: DataFrame, cls: str, feats: str, keep: int) -> DataFrame:
-    """One row per distinct (class, vector): multiplicity and the ``keep`` smallest row keys.
+    """One row per distinct (class, vector) with its ``keep`` smallest row keys.
 
     The key lists are cut to ``keep`` per vector before they are gathered
     (``row_number() <= keep`` is applied on the map side as well), so a vector
     stored millions of times never travels whole.
     """
-    mult = points.groupBy(cls, feats).agg(F.count(F.lit(1)).alias("__mult"))
     w = Window.partitionBy(cls, feats).orderBy(_KEY)
     first = points.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= keep)
-    keys = first.groupBy(cls, feats).agg(F.array_sort(F.collect_list(_KEY)).alias("__keys"))
-    return mult.join(keys, [cls, feats])
-
-
-def _ordered(vectors: DataFrame, cls: str, feats: str, axis: Sequence[float]) -> DataFrame:
-    t = _dot(F.col(feats), axis)
-    with_t = vectors.withColumn("__t", t).withColumn("__fs", F.col(feats).cast("string"))
-    ranked = with_positions(with_t, [cls], ["__t", "__fs"], name="__pos")
-    sizes = ranked.groupBy(cls).agg(F.count(F.lit(1)).alias("__nv"))
-    return ranked.join(sizes, cls).drop("__fs")
-
-
-def _window_round(queries: DataFrame, ordered: DataFrame, cls: str, feats: str, dim: int, m: int,
-                  keep: int) -> DataFrame:
-    """Best ``keep`` (distance, key) points for each query among the 2m+1 nearest vectors in t order."""
-    q = queries.select(cls, F.col("__pos").alias("__qpos"), F.col("__t").alias("__qt"),
-                       F.col(feats).alias("__qf"), F.col("__nv").alias("__qnv"),
-                       F.explode(F.sequence(F.lit(-m), F.lit(m))).alias("__off"))
-    q = q.withColumn("__target", F.col("__qpos") + F.col("__off")).filter(
-        (F.col("__target") >= 1) & (F.col("__target") <= F.col("__qnv")))
-    c = ordered.select(cls, F.col("__pos").alias("__target"), F.col("__t").alias("__ct"),
-                       F.col(feats).alias("__cf"), F.col("__keys").alias("__ckeys"))
-    pairs = q.join(c, [cls, "__target"])
-    pairs = pairs.withColumn("__d", _distance(F.col("__qf"), F.col("__cf"), dim))
-    span = pairs.groupBy(cls, "__qpos").agg(F.min("__ct").alias("__tlo"), F.max("__ct").alias("__thi"))
-    points = pairs.select(cls, "__qpos", "__d", F.explode("__ckeys").alias(_KEY))
-    best = Window.partitionBy(cls, "__qpos").orderBy("__d", _KEY)
-    top = points.withColumn("__r", F.row_number().over(best)).filter(F.col("__r") <= keep)
-    lists = top.groupBy(cls, "__qpos").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("__d").alias("d"), F.col(_KEY).alias("key")))).alias("__list"))
-    return lists.join(span, [cls, "__qpos"])
-
-
-def _resolved(cand: DataFrame, m: int, keep: int) -> Column:
-    """True when the window provably holds the query's best ``keep`` points."""
-    full_left = F.col("__qpos") - m <= 1
-    full_right = F.col("__qpos") + m >= F.col("__nv")
-    count = F.size("__list")
-    reach = F.element_at("__list", -1)["d"]
-    left_ok = full_left | (F.col("__tlo") < F.col("__t") - reach)
-    right_ok = full_right | (F.col("__thi") > F.col("__t") + reach)
-    return F.when(count < keep, full_left & full_right).otherwise(left_ok & right_ok)
-
-
-def _expand(points: DataFrame, ordered: DataFrame, lists: DataFrame, cls: str, feats: str, k: int,
-            key_cols: Sequence[str]) -> DataFrame:
-    """Per row: its vector's best list without itself, first k, numbered 1..k."""
-    members = points.join(ordered.select(cls, feats, "__pos"), [cls, feats])
-    joined = members.join(lists.select(cls, F.col("__qpos").alias("__pos"), "__list"), [cls, "__pos"])
-    exploded = joined.select(*key_cols, _KEY, F.posexplode("__list").alias("__i", "__n")).filter(
-        F.col("__n.key") != F.col(_KEY))
-    w = Window.partitionBy(*key_cols).orderBy("__i")
-    ranked = exploded.withColumn("neighbour_rank", F.row_number().over(w).cast("int")).filter(
-        F.col("neighbour_rank") <= k)
-    return ranked.select(*key_cols, "neighbour_rank",
-                         *[F.col(f"__n.key.{c}").alias(f"neighbour_{c}") for c in key_cols],
-                         F.col("__n.d").alias("distance"))
-
-
-def _prepare(df: DataFrame, key_cols: Sequence[str], cls: str, feats: str) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.select(*key_cols, cls, feats, F.struct(*[F.col(c) for c in key_cols]).alias(_KEY))
+    return first.groupBy(cls, feats).agg(F.array_sort(F.collect_list(_KEY)).alias("__keys"))
 
 
-def knn_within_class(df: DataFrame, key_cols: Sequence[str], cls: str, feats: str, dim: int, k: int = 5,
-                     start: int = 16, growth: int = 4) -> DataFrame:
-    """Exact k nearest same-class rows of every row (self excluded; ties by key).
+# ---- the tree, on the rows of one task -------------------------------------------
 
-    Returns key..., neighbour_rank, neighbour_<key>..., distance. A class with k
-    or fewer rows gives each row all the others.
+def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distance of every row of ``a`` from every row of ``b``, summed feature by feature."""
+    total = np.zeros((len(a), len(b)))
+    for i in range(a.shape[1]):
+        total += (a[:, i, None] - b[None, :, i]) ** 2
+    return np.sqrt(total)
+
+
+def box_distances(a: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Distance of every row of ``a`` from every box: never more than from any row within it, rounding included."""
+    total = np.zeros((len(a), len(low)))
+    for i in range(a.shape[1]):
+        x = a[:, i, None]
+        total += np.maximum(np.maximum(low[None, :, i] - x, x - high[None, :, i]), 0.0) ** 2
+    return np.sqrt(total)
+
+
+def fit_cells(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Feature and value that each inner node cuts at, the nodes of a level side by side.
+
+    A node takes the widest feature that divides its sample into parts of at
+    least a quarter, or else the one that divides it most evenly.
     """
-    keep = k + 1
-    points = _prepare(df, key_cols, cls, feats).checkpoint()
-    axis = principal_axis(points, feats, dim)
-    vectors = collapse_vectors(points, cls, feats, keep)
-    ordered = _ordered(vectors, cls, feats, axis).checkpoint()
-    pending = ordered
-    done = None
-    m = start
-    while True:
-        lists = _window_round(pending, ordered, cls, feats, dim, m, keep)
-        judged = lists.join(pending.select(cls, F.col("__pos").alias("__qpos"), "__t", "__nv"), [cls, "__qpos"])
-        judged = judged.withColumn("__ok", _resolved(judged, m, keep)).checkpoint()
-        good = judged.filter("__ok").select(cls, "__qpos", "__list")
-        done = good if done is None else done.unionByName(good)
-        left = judged.filter(~F.col("__ok")).select(cls, F.col("__qpos").alias("__pos"))
-        if left.limit(1).count() == 0:
-            break
-        pending = ordered.join(left, [cls, "__pos"])
-        m *= growth
-    return _expand(points, ordered, done, cls, feats, k, key_cols)
-
-
-# Distinct vectors of a cell, and sampled vectors that place the cuts around each cell.
-CELL_VECTORS, CELL_SAMPLE = 8_000, 50
-
-
-def fit_cells(sample: np.ndarray, depth: int, rng: np.random.Generator) -> tuple[np.ndarray, list[np.ndarray]]:
-    """One direction per level and, for each part that level divides, the median of its sample along it."""
-    axes = rng.normal(size=(depth, sample.shape[1]))
-    part, cuts = np.zeros(len(sample), np.int64), []
-    for level in range(depth):
-        along = sample @ axes[level]
-        order = np.lexsort((along, part))
-        edges = np.searchsorted(part[order], np.arange((1 << level) + 1))
-        cuts.append(np.array([np.median(along[order[a:b]]) if b > a else 0.0 for a, b in zip(edges, edges[1:])]))
-        part = 2 * part + (along > cuts[level][part])
-    return axes, cuts
-
-
-def cell_of(x: np.ndarray, axes: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
-    part = np.zeros(len(x), np.int64)
-    for axis, cut in zip(axes, cuts):
-        part = 2 * part + (x @ axis > cut[part])
-    return part
-
-
-def nearest_in_cell(x: np.ndarray, count: int, block: int = 256) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs (row, other row, distance) of each row's ``count`` nearest others among the rows given."""
-    count = min(count, len(x) - 1)
-    if count < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    centred = x - x.mean(0)
-    norms, rows, others = (centred * centred).sum(1), [], []
-    for at in range(0, len(x), block):
-        own = np.arange(at, min(at + block, len(x)))
-        near = norms - 2 * (centred[own] @ centred.T)
-        near[own - at, own] = np.inf
-        # A few spare candidates make up for the rounding of this shortcut.
-        some = min(count + 3, len(x) - 1)
-        others.append(np.argpartition(near, some - 1, axis=1)[:, :some])
-        rows.append(np.repeat(own, some))
-    rows, others = np.concatenate(rows), np.concatenate([o.ravel() for o in others])
-    away = np.sqrt(((x[rows] - x[others]) ** 2).sum(1))
-    order = np.lexsort((away, rows))
+    axis, cut = np.zeros(1 << depth, np.int64), np.zeros(1 << depth)
+    parts = {1: sample}
+    for node in range(1, 1 << depth):
+        part = parts.pop(node)
+        if len(part) and part.shape[1]:
+            middle = np.sort(part, axis=0)[(len(part) - 1) // 2]
+            above = (part > middle).mean(0)
+            even = np.minimum(above, 1 - above)
+            best = np.argmax(np.where(even >= 0.25, part.std(0), -1.0)) if (even >= 0.25).any() else np.argmax(even)
+            axis[node], cut[node] = best, middle[best]
+        right = part[:, axis[node]] > cut[node] if part.shape[1] else np.zeros(len(part), bool)
+        parts[2 * node], parts[2 * node + 1] = part[~right], part[right]
+    return axis, cut
+
+
+def cell_of(x: np.ndarray, axis: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """The cell of each row, from 0."""
+    node = np.ones(len(x), np.int64)
+    for _ in range(len(axis).bit_length() - 1):
+        node = 2 * node + (x[np.arange(len(x)), axis[node]] > cut[node])
+    return node - len(axis)
+
+
+def leaf_order(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the rows in which each leaf is a run, and where the runs start."""
+    order, starts, todo = np.arange(len(x)), [], [(0, len(x))]
+    while todo:
+        a, b = todo.pop()
+        if b - a <= LEAF_VECTORS or not x.shape[1]:
+            starts.append(a)
+            continue
+        part = x[order[a:b]]
+        widest = part[:, np.argmax(part.max(0) - part.min(0))]
+        half = (b - a) // 2
+        order[a:b] = order[a:b][np.argpartition(widest, half)]
+        todo += [(a + half, b), (a, a + half)]
+    return order, np.array(starts)
+
+
+def nearest(x: np.ndarray, pos: np.ndarray, asked: np.ndarray, within: np.ndarray,
+            count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The ``count`` rows of ``x`` nearest to each row of ``asked``, ties by ``pos``, none farther than ``within``.
+
+    Returns row numbers of ``asked``, ``pos`` of what was found and distances, in
+    order, and how many pairs of rows were compared.
+    """
+    order, starts = leaf_order(x)
+    x, pos, ends = x[order], pos[order], np.append(starts[1:], len(x))
+    low, high = np.minimum.reduceat(x, starts), np.maximum.reduceat(x, starts)
+    found, compared = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+    # Rows that lie close together visit the same leaves.
+    route, block = leaf_order(asked)[0], min(2048, max(16, (1 << 22) // len(starts)))
+    for at in range(0, len(asked), block):
+        asking = route[at:at + block]
+        own, limit = asked[asking], within[asking]
+        away = np.ascontiguousarray(box_distances(own, low, high).T)
+        # The nearest leaf of each row first, as it tells how far the others may be.
+        home = away.argmin(0)
+        for first in (True, False):
+            for leaf in np.unique(home) if first else np.flatnonzero((away <= limit).any(1)):
+                rows = np.flatnonzero((home == leaf) if first else (away[leaf] <= limit))
+                rows = rows[away[leaf, rows] <= limit[rows]]
+                if not len(rows):
+                    continue
+                d = distances(own[rows], x[starts[leaf]:ends[leaf]])
+                compared += d.size
+                if d.shape[1] >= count:
+                    limit[rows] = np.minimum(limit[rows], np.partition(d, count - 1, axis=1)[:, count - 1])
+                i, j = np.nonzero(d <= limit[rows, None])
+                found.append((asking[rows[i]], pos[starts[leaf] + j], d[i, j]))
+                away[leaf, rows] = np.nan
+    rows, others, away = (np.concatenate(f) for f in zip(*found))
+    order = np.lexsort((others, away, rows))
     rows, others, away = rows[order], others[order], away[order]
-    first = np.searchsorted(rows, rows)
-    keep = np.arange(len(rows)) - first < count
-    return rows[keep], others[keep], away[keep]
+    keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
+    return rows[keep], others[keep], away[keep], compared
 
 
-def approx_knn_within_class(df: DataFrame, key_cols: Sequence[str], cls: str, feats: str, dim: int, k: int = 5,
-                            trees: int = 6, seed: int = 1337) -> DataFrame:
-    """Approximate k nearest same-class rows of every row (self excluded); distances are true.
+# ---- the search on Spark -----------------------------------------------------------
 
-    Each of ``trees`` sets of cuts puts a vector into one cell of about
-    ``CELL_VECTORS`` distinct vectors; the nearest found in any of its cells are
-    kept. A class that fits one cell is searched exactly. Cuts are placed by a
-    sample of ``CELL_SAMPLE`` vectors a cell; every row is in the index.
-    """
-    keep, spark = k + 1, df.sparkSession
-    ship_package(spark)
-    points = cut_lineage(_prepare(df, key_cols, cls, feats))
-    vectors = cut_lineage(collapse_vectors(points, cls, feats, keep).withColumn("__pos", F.monotonically_increasing_id()))
-    rng, cells = np.random.default_rng(seed), {}
-    for group, n in sorted(map(tuple, vectors.groupBy(cls).count().collect()), key=str):
-        depth = max(0, int(np.ceil(np.log2(n / CELL_VECTORS))))
+def _fit_tree(vectors: DataFrame, cls: str, feats: str, dim: int) -> dict:
+    """Per class, the number of its first cell and the cuts of its cells."""
+    tree, first = {}, 0
+    sizes = sorted(map(tuple, vectors.groupBy(cls).count().collect()), key=str)
+    total = sum(n for _, n in sizes)
+    for group, n in sizes:
+        cells = min(n / CELL_VECTORS, MAX_CELLS * n / total / 2)
+        depth = max(0, int(np.ceil(np.log2(cells)))) if dim and cells > 0 else 0
+        share = min(1.0, (CELL_SAMPLE << depth) / n)
         some = vectors.where(F.col(cls).eqNullSafe(F.lit(group)) & (
-            F.pmod(F.xxhash64(feats), F.lit(1 << 31)) < (1 << 31) * (CELL_SAMPLE << depth) // n))
+            F.pmod(F.xxhash64(feats), F.lit(1 << 31)) < int((1 << 31) * share)))
         sample = np.array([r[0] for r in some.select(feats).collect()] if depth else [], float).reshape(-1, dim)
-        cells[group] = [fit_cells(sample, depth, rng) for _ in range(trees if depth else 1)]
-    given = spark.sparkContext.broadcast(cells)
+        tree[group] = (first, *fit_cells(sample, depth))
+        first += 1 << depth
+    return tree
+
+
+def _boxes(placed: DataFrame, dim: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per class (its first cell), the cells that hold rows and the corners of their boxes."""
+    corners = [f(F.get("x", F.lit(i))) for f in (F.min, F.max) for i in range(dim)]
+    found: dict = {}
+    for r in placed.groupBy("first", "cell").agg(F.array(*corners).alias("box")).orderBy("cell").collect():
+        found.setdefault(r["first"], []).append((r["cell"], r["box"]))
+    return {first: (np.array([c for c, _ in cells]), np.array([b for _, b in cells], float).reshape(len(cells), 2, dim))
+            for first, cells in found.items()}
+
+
+FOUND = "pos long, other long, away double, first int, cell int, x array<double>"
+
+
+def _nearest_vectors(vectors: DataFrame, asked: DataFrame | None, cls: str, feats: str, dim: int, count: int,
+                     visits: int | None) -> DataFrame:
+    """Rows (pos, other, away): the nearest vectors of each vector (those in ``asked``, if given), itself included."""
+    spark = vectors.sparkSession
+    ship_package(spark)
+    tree = spark.sparkContext.broadcast(_fit_tree(vectors, cls, feats, dim))
 
     def place(batches):
         for batch in batches:
             for group, part in batch.groupby(cls, dropna=False):
-                x = np.stack(part[feats]).astype(float).reshape(len(part), dim)
-                for tree, cuts in enumerate(given.value[None if pd.isna(group) else group]):
-                    yield part.assign(__tree=tree, __cell=cell_of(x, *cuts))
+                first, axis, cut = tree.value[None if pd.isna(group) else group]
+                x = np.stack(part["x"]).astype(float).reshape(len(part), dim)
+                yield pd.DataFrame({"pos": part["pos"], "first": first, "cell": first + cell_of(x, axis, cut), "x": part["x"]})
+
+    placed = cut_lineage(vectors.select(cls, F.col("__pos").alias("pos"), F.col(feats).alias("x")).mapInPandas(
+        place, "pos long, first int, cell int, x array<double>"))
+    cells = _boxes(placed, dim)
+    boxes = spark.sparkContext.broadcast(cells)
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
-        rows, others, away = nearest_in_cell(np.stack(part[feats]).astype(float).reshape(len(part), dim), keep)
-        ids = part["__pos"].to_numpy()
-        return pd.DataFrame({"__pos": ids[rows], "__other": ids[others], "__d": away})
-
-    kind = vectors.schema[cls].dataType.simpleString()
-    placed = vectors.select(cls, feats, "__pos").mapInPandas(
-        place, f"`{cls}` {kind}, `{feats}` array<double>, __pos long, __tree int, __cell long")
-    found = placed.groupBy(cls, "__tree", "__cell").applyInPandas(search, "__pos long, __other long, __d double")
-    own = vectors.select("__pos", F.col("__pos").alias("__other"), F.lit(0.0).alias("__d"))
-    pairs = found.groupBy("__pos", "__other").agg(F.min("__d").alias("__d")).union(own)
-    keys = vectors.select(F.col("__pos").alias("__other"), F.explode("__keys").alias(_KEY))
-    best = Window.partitionBy("__pos").orderBy("__d", _KEY)
-    lists = (pairs.join(keys, "__other").withColumn("__r", F.row_number().over(best)).where(F.col("__r") <= keep)
-             .groupBy("__pos").agg(F.array_sort(F.collect_list(F.struct(F.col("__d").alias("d"), F.col(_KEY).alias("key"))))
-                                   .alias("__list")))
-    lists = vectors.select(cls, "__pos").join(lists, "__pos").select(cls, F.col("__pos").alias("__qpos"), "__list")
-    return _expand(points, vectors, lists, cls, feats, k, key_cols)
+        """Rows with ``within`` ask; those of the cell itself are what is searched, and only they go on to other cells."""
+        x = np.stack(part["x"]).astype(float).reshape(len(part), dim)
+        held, asks = part["held"].to_numpy(), part["within"].notna().to_numpy()
+        pos, first, here = part["pos"].to_numpy(), part["first"].iloc[0], part["cell"].iloc[0]
+        rows, others, away, _ = nearest(x[held], pos[held], x[asks], part["within"].to_numpy()[asks], count)
+        hits = pd.DataFrame({"pos": pos[asks][rows], "other": others, "away": away, "first": None, "cell": None, "x": None}, dtype=object)
+        numbers, box = boxes.value[first]
+        going = np.flatnonzero(asks & held)
+        if not len(going) or len(numbers) == 1:
+            return hits
+        reach = np.full(len(x[asks]), np.inf)
+        last = np.flatnonzero(np.arange(len(rows)) - np.searchsorted(rows, rows) == count - 1)
+        reach[rows[last]] = away[last]
+        moves = [hits]
+        for at in range(0, len(going), 4096):
+            some, limit = going[at:at + 4096], reach[at:at + 4096]
+            gap = box_distances(x[some], box[:, 0], box[:, 1])
+            gap[:, numbers == here] = np.inf
+            open_ = gap <= limit[:, None]
+            open_[:, numbers == here] = False
+            if visits is not None and visits < len(numbers):
+                enough = np.isfinite(limit)[:, None]
+                open_ &= ~enough | (gap <= np.partition(gap, visits - 1, axis=1)[:, visits - 1, None])
+            i, j = np.nonzero(open_)
+            moves.append(pd.DataFrame({"pos": pos[some[i]], "other": None, "away": limit[i], "first": first, "cell": numbers[j],
+                                       "x": part["x"].to_numpy()[some[i]]}, dtype=object))
+        return pd.concat(moves)
+
+    everywhere = F.lit(float("inf"))
+    if asked is None:
+        own = placed.withColumn("within", everywhere)
+    else:
+        own = placed.join(asked.select(F.col("__pos").alias("pos"), everywhere.alias("within")), "pos", "left")
+    own = own.select("pos", "first", "cell", "x", "within", F.lit(True).alias("held"))
+    found = own.groupBy("cell").applyInPandas(search, FOUND)
+    if all(len(numbers) == 1 for numbers, _ in cells.values()):
+        return found.select("pos", "other", "away")
+    found = cut_lineage(found)
+    moves = found.where("cell is not null")
+    # One row per cell. A cell with many visitors is copied, and each copy takes a share of them.
+    crowds = moves.groupBy("cell").agg(F.ceil(F.count("*") / TASK_VISITORS).cast("int").alias("copies"))
+    crowds = F.broadcast(cut_lineage(crowds))
+    visitors = moves.join(crowds, "cell").select("pos", "first", "cell", "x", F.col("away").alias("within"), F.lit(False).alias("held"),
+                                                 F.pmod("pos", "copies").cast("int").alias("copy"))
+    hosts = placed.join(crowds, "cell").select("pos", "first", "cell", "x", F.lit(None).cast("double").alias("within"),
+                                               F.lit(True).alias("held"), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    more = hosts.union(visitors).groupBy("cell", "copy").applyInPandas(search, FOUND)
+    return found.where("other is not null").union(more).select("pos", "other", "away")
+
+
+def _neighbours(df: DataFrame, key_cols: Sequence[str], cls: str, feats: str, dim: int, k: int, asked: DataFrame | None,
+                visits: int | None) -> DataFrame:
+    keep = k + 1
+    points = cut_lineage(df.select(*key_cols, cls, feats, F.struct(*[F.col(c) for c in key_cols]).alias(_KEY)))
+    # Vectors are numbered by their smallest row key, so ties between vectors go by key.
+    vectors = cut_lineage(with_positions(collapse_vectors(points, cls, feats, keep), [],
+                                         [F.col("__keys")[0][c] for c in key_cols], name="__pos"))
+    own = points if asked is None else points.join(asked.select(*key_cols).distinct(), list(key_cols), "left_semi")
+    same = F.col(f"v.{cls}").eqNullSafe(F.col(f"p.{cls}")) & (F.col(f"v.{feats}") == F.col(f"p.{feats}"))
+    members = own.alias("p").join(vectors.alias("v"), same).select(*[f"p.{c}" for c in key_cols], _KEY, "__pos")
+    if asked is not None:
+        members = cut_lineage(members)
+    pairs = _nearest_vectors(vectors, None if asked is None else members.select("__pos").distinct(), cls, feats, dim, keep, visits)
+    keys = vectors.select(F.col("__pos").alias("other"), F.explode("__keys").alias("key"))
+    best = Window.partitionBy("pos").orderBy("away", "key")
+    lists = (pairs.join(keys, "other").withColumn("__r", F.row_number().over(best)).where(F.col("__r") <= keep)
+             .groupBy(F.col("pos").alias("__pos")).agg(F.array_sort(F.collect_list(F.struct("away", "key"))).alias("__list")))
+    # A row's own key is in its list unless k+1 keys of the same vector come before it.
+    others = F.slice(F.filter("__list", lambda n: n["key"] != F.col(_KEY)), 1, k)
+    found = members.join(lists, "__pos").select(*key_cols, F.posexplode(others).alias("__i", "__n"))
+    return found.select(*key_cols, (F.col("__i") + 1).cast("int").alias("neighbour_rank"),
+                        *[F.col(f"__n.key.{c}").alias(f"neighbour_{c}") for c in key_cols], F.col("__n.away").alias("distance"))
+
+
+def knn_within_class(df: DataFrame, key_cols: Sequence[str], cls: str, feats: str, dim: int, k: int = 5,
+                     asked: DataFrame | None = None) -> DataFrame:
+    """Exact k nearest same-class rows of every row (self excluded; ties by key).
+
+    Returns key..., neighbour_rank, neighbour_<key>..., distance. A class with k
+    or fewer rows gives each row all the others. ``asked`` names the rows, by
+    their keys, whose neighbours are wanted; the work then follows their number,
+    and all rows of ``df`` are still possible neighbours.
+    """
+    return _neighbours(df, key_cols, cls, feats, dim, k, asked, None)
+
+
+def approx_knn_within_class(df: DataFrame, key_cols: Sequence[str], cls: str, feats: str, dim: int, k: int = 5,
+                            visits: int = 3) -> DataFrame:
+    """Approximate k nearest same-class rows of every row (self excluded); distances are true.
+
+    A row searches its own cell and the ``visits`` nearest others that can hold a
+    nearer row. A class that fits one cell is searched exactly.
+    """
+    return _neighbours(df, key_cols, cls, feats, dim, k, None, visits)

@@ -38,10 +38,10 @@ def knn_within_class_flows(spark: SparkSession, base_dir: str, k: int = 5) -> Da
     return knn_within_class(rows, KEY, "attack", "features", len(NEIGHBOUR_MEASURES), k)
 
 
-def approx_knn_within_class_flows(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 1337) -> DataFrame:
+def approx_knn_within_class_flows(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Approximately the k nearest same-label rows, over all capture sets at once."""
     rows = neighbour_rows(spark, base_dir, filesets=None, per_fileset_benign=True)
-    return approx_knn_within_class(rows, KEY, "attack", "features", len(NEIGHBOUR_MEASURES), k, seed=seed)
+    return approx_knn_within_class(rows, KEY, "attack", "features", len(NEIGHBOUR_MEASURES), k)
 
 
 def smote_balance(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 1337) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowlab.operators import neighbors
 from flowlab.operators.neighbors import approx_knn_within_class, knn_within_class
 from flowlab.operators.smote import smote
 from flowlab.plans import balance
@@ -94,15 +95,42 @@ def test_small_class_gets_all_others(spark):
     assert approx.filter(F.col("capture") == "f1").count() == 9 * 5
 
 
-def test_cells_keep_recall_when_classes_span_many(spark, monkeypatch):
-    from flowlab.operators import neighbors
+@pytest.fixture(scope="module")
+def many_cells():
+    """Small cells and leaves, so that a few thousand rows span many of them."""
+    patch = pytest.MonkeyPatch()
+    patch.setattr(neighbors, "CELL_VECTORS", 300)
+    patch.setattr(neighbors, "TASK_VISITORS", 500)
+    yield
+    patch.undo()
 
+
+def _cloud(spark, n):
+    """Made-up points: half of them on a grid, so that many distances tie, and some stored twice."""
     rng = np.random.default_rng(7)
-    x = rng.normal(size=(12_000, 6))
-    x[6_000:] = np.round(x[6_000:], 1)
-    df = spark.createDataFrame([(i, i % 2, v.tolist()) for i, v in enumerate(x)], "id long, kind int, x array<double>")
-    monkeypatch.setattr(neighbors, "CELL_VECTORS", 1_000)
-    got = neighbors.approx_knn_within_class(df, ["id"], "kind", "x", 6).toPandas()
+    x = rng.normal(size=(n, 4)) * [3, 1, 1, 0.2]
+    x[n // 2:] = np.round(x[n // 2:])
+    x[::9] = x[0]
+    return x, spark.createDataFrame([(i, i % 2, v.tolist()) for i, v in enumerate(x)], "id long, kind int, x array<double>")
+
+
+def test_search_over_many_cells_is_exact(spark, many_cells):
+    x, df = _cloud(spark, 4_000)
+    want = {}
+    for i in range(0, len(x), 13):
+        same = np.arange(i % 2, len(x), 2)
+        d = neighbors.distances(x[i:i + 1], x[same])[0]
+        want[i] = [int(same[j]) for j in np.lexsort((same, d)) if same[j] != i][:5]
+    everyone = knn_within_class(df, ["id"], "kind", "x", 4).toPandas().sort_values(["id", "neighbour_rank"])
+    assert len(everyone) == 5 * len(x)
+    some = knn_within_class(df, ["id"], "kind", "x", 4, asked=df.where("id % 13 = 0")).toPandas().sort_values(["id", "neighbour_rank"])
+    for found in (everyone[everyone.id % 13 == 0], some):
+        assert {i: list(part.neighbour_id) for i, part in found.groupby("id")} == want
+
+
+def test_approximate_search_over_many_cells(spark, many_cells):
+    x, df = _cloud(spark, 6_000)
+    got = approx_knn_within_class(df, ["id"], "kind", "x", 4).toPandas()
     assert len(got) == 5 * len(x) and not got.duplicated(["id", "neighbour_id"]).any()
     away = np.sqrt(((x[got.id] - x[got.neighbour_id]) ** 2).sum(1))
     assert np.allclose(away, got.distance) and (got.id % 2 == got.neighbour_id % 2).all()
@@ -112,3 +140,11 @@ def test_cells_keep_recall_when_classes_span_many(spark, monkeypatch):
         hits += (part.distance <= np.sort(d)[5] + 1e-9).sum()
         total += len(part)
     assert hits / total >= 0.9
+
+
+def test_compared_pairs_hardly_grow_with_the_rows():
+    rng, pairs = np.random.default_rng(3), []
+    for n in (3_000, 30_000):
+        x = rng.normal(size=(n, 3))
+        pairs.append(neighbors.nearest(x, np.arange(n), x, np.full(n, np.inf), 6)[3] / n)
+    assert pairs[1] < 1.3 * pairs[0]
