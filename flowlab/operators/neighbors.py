@@ -164,7 +164,7 @@ def _fit_tree(vectors: DataFrame, cls: str, feats: str, dim: int) -> dict:
         share = min(1.0, (CELL_SAMPLE << depth) / n)
         some = vectors.where(F.col(cls).eqNullSafe(F.lit(group)) & (
             F.pmod(F.xxhash64(feats), F.lit(1 << 31)) < int((1 << 31) * share)))
-        sample = np.array([r[0] for r in some.select(feats).collect()] if depth else [], float).reshape(-1, dim)
+        sample = np.array([r[0] for r in some.select(feats).collect()], float).reshape(-1, dim) if depth else np.zeros((0, dim))
         tree[group] = (first, *fit_cells(sample, depth))
         first += 1 << depth
     return tree

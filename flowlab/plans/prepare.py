@@ -25,7 +25,7 @@ from flowlab.operators.features import CategoryCodes, EncodeLabel, OneHot, Stand
 from flowlab.operators.ordering import every_nth, with_positions
 from flowlab.operators.sampling import downsample_stratified, keep_exact, split_ordered, split_random, \
     split_stratified
-from flowlab.operators.smote import smote
+from flowlab.operators.smote import interpolate, smote_draws
 from flowlab.plans import iot as iot_plans
 from flowlab.plans import unsw as unsw_plans
 from flowlab.plans.flows import clean_ids18, flows, materialize_clean_ids18, training_batches
@@ -38,12 +38,6 @@ OUTPUT_COLUMNS = ["row_id", "split", "synthetic", "features", "label"]
 
 # ---- shared steps ----------------------------------------------------------------
 
-def balance(train: DataFrame, dim: int, k: int = 5, seed: int = 1337, id_base: int | None = None) -> DataFrame:
-    """SMOTE on training rows (row_id, label, features); new rows get ids after ``id_base``."""
-    return smote(train.select("row_id", "label", "features"), ["row_id"], "label", "features", dim, k, seed,
-                 id_col="row_id", id_base=id_base)
-
-
 def largest_id(rows: DataFrame) -> int:
     return rows.agg(F.max("row_id")).first()[0] or 0
 
@@ -66,6 +60,26 @@ def keep_per_split(rows: DataFrame, keep: float, stratified: bool, seed: int = 1
     return keep_exact(rows, ["split"], ["row_id"], keep, seed)
 
 
+def balanced_splits(train: DataFrame, dim: int, id_base: int, stratified: bool, keep: float = 1.0, seed: int = 1337,
+                    k: int = 5) -> DataFrame:
+    """Training rows with balanced classes, split 90/10 into 'train' and 'validation' and thinned to ``keep`` of each.
+
+    ``train`` has row_id, label and features; new rows get ids after ``id_base``.
+    Which rows come, where they go and which of them stay is settled on ids and
+    labels alone. Only new rows that stay are then made, so the search for
+    neighbours follows what is kept. The result is the same as that of making all
+    new rows first.
+    """
+    draws = smote_draws(train, "label", k, seed, "row_id", id_base)
+    ids = train.select("row_id", "label", F.lit(False).alias("synthetic")).unionByName(
+        draws.select("row_id", "label", F.lit(True).alias("synthetic")))
+    kept = cut_lineage(keep_per_split(validation_split(ids, stratified, seed), keep, stratified, seed))
+    chosen = cut_lineage(draws.join(kept.where("synthetic").select("row_id"), "row_id", "left_semi"))
+    new = interpolate(train, chosen, ["row_id"], "label", "features", dim, k, "row_id")
+    rows = train.select("row_id", "features").unionByName(new.select("row_id", "features"))
+    return cut_lineage(kept.join(rows, "row_id").select(*OUTPUT_COLUMNS))
+
+
 def finish(spark: SparkSession, name: str, rows: DataFrame, feature_names: Sequence[str],
            out_dir: str | None, extra: dict[str, DataFrame] | None = None, batches: DataFrame | None = None) -> DataFrame:
     """Write rows partitioned by split, the feature names, fitted state and training batches; return the written rows.
@@ -92,7 +106,7 @@ def scaled_features(rows: DataFrame, names: Sequence[str], train_filter, log: bo
 
 
 def as_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    return rows.withColumn("features", F.array(*[F.col(c).cast("double") for c in names]))
+    return rows.withColumn("features", F.array(*[F.col(c).cast("double") for c in names]).cast("array<double>"))
 
 
 # ---- CIC flow captures -----------------------------------------------------------
@@ -118,10 +132,8 @@ def ids17_splits(df: DataFrame, measures: Sequence[str], keep: float = 0.001, se
     scaled = cut_lineage(as_features(scaled, names))
     test = scaled.filter(F.col("split") == "test").select("row_id", "split", F.lit(False).alias("synthetic"),
                                                          "features", "label")
-    train = cut_lineage(balance(scaled.filter(F.col("split") == "train"), len(names), k, seed, largest_id(rows)))
-    train = cut_lineage(keep_per_split(validation_split(train, stratified=False, seed=seed), keep,
-                                       stratified=False, seed=seed))
-    out = train.select(*OUTPUT_COLUMNS).unionByName(test)
+    train = balanced_splits(scaled.filter(F.col("split") == "train"), len(names), largest_id(rows), False, keep, seed, k)
+    out = train.unionByName(test)
     batches = training_batches(train.filter(F.col("split") == "train").select("row_id", "label"), ["row_id"], 64, seed)
     return out, names, model.moments(), batches.select("batch_id", "rank", "row_id", "label")
 
@@ -146,16 +158,14 @@ def prepare_ids18_binary(spark: SparkSession, base_dir: str, every: int = 1, kee
     train = scaled.filter(F.col("split") == "train")
     if keep < 1:
         train = cut_lineage(downsample_stratified(train, [], "label", ["row_id"], keep, seed))
-    train = cut_lineage(balance(train, len(names), k, seed, largest_id(rows)))
-    train = validation_split(train, stratified=True, seed=seed)
-    out = train.select(*OUTPUT_COLUMNS).unionByName(test)
+    out = balanced_splits(train, len(names), largest_id(rows), True, 1.0, seed, k).unionByName(test)
     return finish(spark, "prepare_ids18_binary", out, names, out_dir, {"moments": model.moments()})
 
 
 DDOS19_DROPPED = ["flow_id", "src_ip", "src_port", "dst_ip", "timestamp", "dst_port", "similar_http"]
 
 
-def prepare_ddos19_binary(spark: SparkSession, base_dir: str, every: int = 1000, train_keep: float = 0.05,
+def prepare_ddos19_binary(spark: SparkSession, base_dir: str, every: int = 1, train_keep: float = 0.05,
                           test_keep: float = 0.01, seed: int = 1337, k: int = 5,
                           out_dir: str | None = None) -> DataFrame:
     """ddos19 training and test captures: thinned, cleaned, scaled with training moments, balanced, stratified."""
@@ -179,10 +189,8 @@ def prepare_ddos19_binary(spark: SparkSession, base_dir: str, every: int = 1000,
     test = scaled.filter(F.col("split") == "test").select("row_id", "split", F.lit(False).alias("synthetic"),
                                                          "features", "label")
     test = downsample_stratified(test, [], "label", ["row_id"], test_keep, seed) if test_keep < 1 else test
-    train = cut_lineage(balance(scaled.filter(F.col("split") == "train"), len(names), k, seed, largest_id(rows)))
-    train = validation_split(train, stratified=True, seed=seed)
-    train = keep_per_split(train, train_keep, stratified=True, seed=seed)
-    out = train.select(*OUTPUT_COLUMNS).unionByName(test.select(*OUTPUT_COLUMNS))
+    train = balanced_splits(scaled.filter(F.col("split") == "train"), len(names), largest_id(rows), True, train_keep, seed, k)
+    out = train.unionByName(test.select(*OUTPUT_COLUMNS))
     return finish(spark, "prepare_ddos19_binary", out, names, out_dir, {"moments": model.moments()})
 
 
@@ -191,14 +199,14 @@ def prepare_ddos19_binary(spark: SparkSession, base_dir: str, every: int = 1000,
 IOT_DROPPED = ["ts", "uid", "orig_h", "orig_p", "resp_h", "resp_p", "service", "local_orig", "local_resp", "history"]
 
 
-def prepare_iot_binary(spark: SparkSession, base_dir: str, skip: int = 0, limit: int = 99999, keep: float = 0.005,
+def prepare_iot_binary(spark: SparkSession, base_dir: str, skip: int = 0, limit: int | None = 99999, keep: float = 0.005,
                        seed: int = 1337, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """Labelled connection logs to one-hot encoded, stratified, balanced rows (no log or scaling).
 
-    The combined cleaned table is written before splitting.
+    Each log gives ``limit`` lines after the first ``skip``; with None all of them. The combined cleaned table is written before splitting.
     """
     logs = read_conn_log_table(spark, base_dir)
-    sliced = iot_plans.slice_lines(logs, skip, limit, 0).drop("rank")
+    sliced = iot_plans.slice_lines(logs, skip, limit, 0).drop("rank") if skip or limit is not None else logs
     mapped = sliced.withColumn("label", iot_plans.iot_attack(iot_plans.mapped_label("label"))).drop(*IOT_DROPPED)
     mapped = mapped.select(*[iot_plans.text_number(c).alias(c) if c in iot_plans.TEXT_NUMBERS else F.col(c)
                              for c in mapped.columns])
@@ -214,9 +222,8 @@ def prepare_iot_binary(spark: SparkSession, base_dir: str, skip: int = 0, limit:
     rows = cut_lineage(as_features(split_stratified(rows, [], "label", ["capture", "line_no"], 0.2, seed), names))
     test = rows.filter(F.col("split") == "test").select("row_id", "split", F.lit(False).alias("synthetic"),
                                                        "features", "label")
-    train = cut_lineage(balance(rows.filter(F.col("split") == "train"), len(names), k, seed, largest_id(rows)))
-    train = keep_per_split(validation_split(train, stratified=False, seed=seed), keep, stratified=False, seed=seed)
-    out = train.select(*OUTPUT_COLUMNS).unionByName(test)
+    train = balanced_splits(rows.filter(F.col("split") == "train"), len(names), largest_id(rows), False, keep, seed, k)
+    out = train.unionByName(test)
     return finish(spark, "prepare_iot_binary", out, names, root + "/prepared",
                   {"vocabulary": vocabulary_frame(spark, encoder.vocab)})
 
@@ -263,9 +270,8 @@ def prepare_unsw_binary(spark: SparkSession, base_dir: str, keep: float = 0.001,
     rows = cut_lineage(split_ordered(rows, ["__all"], ["row_id"], 0.8, position="__order"))
     test = rows.filter(F.col("split") == "test").select("row_id", "split", F.lit(False).alias("synthetic"),
                                                        "features", "label")
-    train = cut_lineage(balance(rows.filter(F.col("split") == "train"), len(names), k, seed, largest_id(rows)))
-    train = keep_per_split(validation_split(train, stratified=False, seed=seed), keep, stratified=False, seed=seed)
-    out = train.select(*OUTPUT_COLUMNS).unionByName(test)
+    train = balanced_splits(rows.filter(F.col("split") == "train"), len(names), largest_id(rows), False, keep, seed, k)
+    out = train.unionByName(test)
     return finish(spark, "prepare_unsw_binary", out, names, out_dir,
                   {"vocabulary": vocabulary_frame(spark, encoder.vocab)})
 

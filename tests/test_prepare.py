@@ -5,16 +5,32 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from flowlab.operators.smote import smote
 from flowlab.plans import prepare
+from flowlab.sources.tables import read_flows
 
-# The small table copy holds few rows per capture set; the largest defaults for
-# thinning would leave classes too small to balance, which is an error by design.
-BINARY = [("prepare_ids17_binary", {}), ("prepare_ids18_binary", {"keep": 0.5}),
-          ("prepare_ddos19_binary", {"every": 10}), ("prepare_iot_binary", {}), ("prepare_unsw_binary", {})]
+# The small table copy holds few rows per capture set; the smallest default fractions
+# would leave classes too small to balance, which is an error by design.
+BINARY = [("prepare_ids17_binary", {"keep": 0.2}), ("prepare_ids18_binary", {"keep": 0.5}), ("prepare_ddos19_binary", {}),
+          ("prepare_iot_binary", {"keep": 0.1}), ("prepare_unsw_binary", {"keep": 0.1})]
+
+
+def balanced_first(train, dim, id_base, stratified, keep=1.0, seed=1337, k=5):
+    """The plain order of steps: make all new rows, then split, then thin."""
+    rows = smote(train.select("row_id", "label", "features"), ["row_id"], "label", "features", dim, k, seed, "row_id", id_base)
+    rows = prepare.keep_per_split(prepare.validation_split(rows, stratified, seed), keep, stratified, seed)
+    return rows.select(*prepare.OUTPUT_COLUMNS)
 
 
 @pytest.mark.parametrize("name,kwargs", BINARY, ids=[b[0] for b in BINARY])
-def test_binary_pipeline_rows(spark, odd_dir, name, kwargs):
+def test_binary_pipeline_rows(spark, odd_dir, monkeypatch, name, kwargs):
+    balanced, seen = prepare.balanced_splits, []
+
+    def both(*args, **options):
+        seen.append((args, options, balanced(*args, **options)))
+        return seen[0][2]
+
+    monkeypatch.setattr(prepare, "balanced_splits", both)
     rows = getattr(prepare, name)(spark, odd_dir, **kwargs).toPandas()
     assert list(rows.columns) == ["row_id", "split", "synthetic", "features", "label"]
     assert rows.row_id.is_unique
@@ -23,6 +39,23 @@ def test_binary_pipeline_rows(spark, odd_dir, name, kwargs):
     assert set(rows.label) <= {0, 1}
     assert rows.features.map(len).nunique() == 1
     assert all(all(math.isfinite(v) for v in f) for f in rows.features)
+    (args, options, kept), = seen
+    want = {tuple(r[:3]) + (tuple(r.features), r.label) for r in balanced_first(*args, **options).collect()}
+    assert {tuple(r[:3]) + (tuple(r.features), r.label) for r in kept.collect()} == want
+    assert any(r[2] for r in want)
+
+
+def test_ddos19_sizes_by_default(spark, odd_dir):
+    """Every row of the training source counts: classes balanced, a tenth for validation, 5% of each label kept."""
+    rows = prepare.prepare_ddos19_binary(spark, odd_dir).toPandas()
+    source = read_flows(spark, odd_dir, ["ddos19_train"]).toPandas()
+    largest = max((source.label == "BENIGN").sum(), (source.label != "BENIGN").sum())
+    validation = math.ceil(0.1 * 2 * largest)
+    assert (rows.split == "validation").sum() == math.ceil(0.05 * validation)
+    assert (rows.split == "train").sum() == math.ceil(0.05 * (2 * largest - validation))
+    for split in ("train", "validation"):
+        labels = rows[rows.split == split].label.value_counts()
+        assert abs(labels.get(0, 0) - labels.get(1, 0)) <= 1
 
 
 def test_ids17_keeps_exact_sizes(spark, odd_dir):
