@@ -215,16 +215,14 @@ def prepare_iot_binary(spark: SparkSession, base_dir: str, skip: int = 0, limit:
     encoded = mapped.select("capture", "line_no", "label", *numeric, *encoder.indicators())
     names = numeric + encoder.indicator_names()
     cleaned = drop_null_rows(encoded, names + ["label"])
-    root = new_run_dir(out_dir or job_dir(spark, "prepare_iot_binary"))
-    write_table(cleaned, root + "/combined")
-    cleaned = spark.read.parquet(root + "/combined")
+    cleaned = spark.read.parquet(write_table(cleaned, new_run_dir(job_dir(spark, "iot_combined"))))
     rows = with_positions(cleaned.withColumn("__all", F.lit(1)), ["__all"], ["capture", "line_no"], name="row_id")
     rows = cut_lineage(as_features(split_stratified(rows, [], "label", ["capture", "line_no"], 0.2, seed), names))
     test = rows.filter(F.col("split") == "test").select("row_id", "split", F.lit(False).alias("synthetic"),
                                                        "features", "label")
     train = balanced_splits(rows.filter(F.col("split") == "train"), len(names), largest_id(rows), False, keep, seed, k)
     out = train.unionByName(test)
-    return finish(spark, "prepare_iot_binary", out, names, root + "/prepared",
+    return finish(spark, "prepare_iot_binary", out, names, out_dir,
                   {"vocabulary": vocabulary_frame(spark, encoder.vocab)})
 
 
