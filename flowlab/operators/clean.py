@@ -39,20 +39,6 @@ def normalize_name(name: str, remove_spaces: bool = False) -> str:
     return out
 
 
-def normalize_names(df: DataFrame, remove_spaces: bool = False) -> DataFrame:
-    """Lower-case and strip all names; duplicates after that get a position suffix."""
-    names = [normalize_name(c, remove_spaces) for c in df.columns]
-    seen: dict[str, int] = {}
-    unique = []
-    for i, n in enumerate(names):
-        if names.count(n) > 1:
-            seen[n] = seen.get(n, 0) + 1
-            unique.append(f"{n}{i}")
-        else:
-            unique.append(n)
-    return df.toDF(*unique)
-
-
 def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Name columns by position."""
     if len(names) != len(df.columns):
@@ -142,27 +128,6 @@ class DropNullColumns:
         return df.drop(*self.dropped)
 
 
-def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Fill nulls per column (NaN too for floating columns)."""
-    floats = floating_columns(df.schema)
-    out = []
-    for c in df.columns:
-        if c in values:
-            v = F.lit(values[c])
-            x = F.col(c)
-            cond = x.isNull() | F.isnan(x) if c in floats else x.isNull()
-            out.append(F.when(cond, v).otherwise(x).cast(df.schema[c].dataType).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
-
-
-def replace_sentinel(c: str | Column, sentinel: str, value: object) -> Column:
-    """A whole-cell match of ``sentinel`` becomes ``value`` (null allowed); other cells stay."""
-    x = F.col(c) if isinstance(c, str) else c
-    return F.when(x == F.lit(sentinel), F.lit(value)).otherwise(x)
-
-
 def binarize_label(df: DataFrame, col: str, benign: str | Column, out: str | None = None) -> DataFrame:
     """0 for the exact benign name, 1 for anything else (case, spaces and null count)."""
     return df.withColumn(out or col, binarize(col, benign))

@@ -13,14 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlab.functions.columns import finite_or_null, is_finite, log_magnitude
-from flowlab.operators.ordering import join_group_table
-
-
-def log_magnitudes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """ln(1 + |x|) for each listed column (the sign is lost)."""
-    targets = set(cols)
-    return df.select(*[log_magnitude(c).alias(c) if c in targets else F.col(c) for c in df.columns])
+from flowlab.functions.columns import finite_or_null, is_finite
+from flowlab.operators.ordering import join_group_table, with_positions
+from flowlab.session import cut_lineage
 
 
 class Standardize:
@@ -94,9 +89,9 @@ class StandardizeModel:
         return joined.select(*[scaled[c] if c in targets else F.col(c) for c in df.columns])
 
 
-# Most distinct values (over all fitted columns) a vocabulary may hold. Vocabularies
-# become literals in the plan (one indicator column or one map entry per value),
-# so they must stay small; a high-cardinality column is an error, not a silent cut.
+# Most distinct values (over all fitted columns) that indicators are made for. Each
+# becomes a column or array element of every row, so there must be few; a
+# high-cardinality column is an error, not a silent cut.
 MAX_VOCABULARY = 10_000
 
 
@@ -111,7 +106,7 @@ def fit_vocabularies(df: DataFrame, cols: Sequence[str], max_values: int = MAX_V
     rows = long.where(F.col("value").isNotNull()).distinct().limit(max_values + 1).collect()
     if len(rows) > max_values:
         raise ValueError(f"more than {max_values} distinct values in {list(cols)}; "
-                         "encode such columns with a lookup table join instead")
+                         "use category codes for such columns")
     vocab: dict[str, list[str]] = {c: [] for c in cols}
     for r in rows:
         vocab[r["column"]].append(r["value"])
@@ -125,10 +120,6 @@ def vocabulary_frame(spark, vocab: dict[str, list[str]]) -> DataFrame:
     return spark.createDataFrame(rows, "column string, code int, value string")
 
 
-def code_lookup(values: Sequence[str]) -> Column:
-    return F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
-
-
 class OneHot:
     """One indicator ``<col>_<value>`` per seen value; an unseen value gives all zeros."""
 
@@ -166,22 +157,38 @@ class OneHot:
         return json.dumps(self.vocab, ensure_ascii=False)
 
 
+def fit_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The distinct non-null values of each column as a stored table: column, 0-based code in byte order, value.
+
+    Values are numbered over ranges of them, so there may be any number.
+    """
+    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], list(cols), "column", "value")
+    numbered = with_positions(long.where("value is not null").distinct(), ["column"], ["value"], name="code")
+    return cut_lineage(numbered.select("column", (F.col("code") - 1).cast("int").alias("code"), "value"))
+
+
+def _with_code(df: DataFrame, vocabulary: DataFrame, col: str, name: str) -> DataFrame:
+    """Join a column's codes; the planner knows the stored vocabulary's size and broadcasts a small one."""
+    codes = vocabulary.where(F.col("column") == col).select(F.col("value").alias("__value"), F.col("code").alias(name))
+    return df.join(codes, F.col(col).cast("string") == F.col("__value"), "left").drop("__value")
+
+
 class CategoryCodes:
     """0-based rank of a value in the fitted sorted vocabulary; unseen or null gives -1."""
 
     def __init__(self, cols: Sequence[str]):
         self.cols = list(cols)
-        self.vocab: dict[str, list[str]] | None = None
+        self.vocabulary: DataFrame | None = None
 
     def fit(self, df: DataFrame) -> "CategoryCodes":
-        self.vocab = fit_vocabularies(df, self.cols)
+        self.vocabulary = fit_codes(df, self.cols)
         return self
 
-    def code(self, c: str) -> Column:
-        values = self.vocab[c]
-        if not values:
-            return F.lit(-1)
-        return F.coalesce(F.try_element_at(code_lookup(values), F.col(c)), F.lit(-1)).cast("int")
+    def transform(self, df: DataFrame) -> DataFrame:
+        """All columns and, for each fitted one, ``<column>_code``."""
+        for c in self.cols:
+            df = _with_code(df, self.vocabulary, c, f"{c}_code")
+        return df.fillna(-1, [f"{c}_code" for c in self.cols])
 
 
 class EncodeLabel:
@@ -189,24 +196,27 @@ class EncodeLabel:
 
     def __init__(self, col: str):
         self.col = col
-        self.classes: list[str] | None = None
+        self.vocabulary: DataFrame | None = None
+        self.size = 0
 
     def fit(self, df: DataFrame) -> "EncodeLabel":
-        self.classes = fit_vocabularies(df, [self.col])[self.col]
+        self.vocabulary = fit_codes(df, [self.col])
+        self.size = self.vocabulary.count()
         return self
 
-    def code(self) -> Column:
-        looked_up = F.try_element_at(code_lookup(self.classes), F.col(self.col))
+    def transform(self, df: DataFrame) -> DataFrame:
+        """All columns, the ``class`` code and its one-hot ``target``."""
         message = F.concat(F.lit(f"unseen class in {self.col}: "), F.coalesce(F.col(self.col), F.lit("null")))
-        return F.when(looked_up.isNull(), F.raise_error(message)).otherwise(looked_up).cast("int")
-
-    def target(self, code: Column) -> Column:
-        """One-hot target array: 1.0 at the class position, else 0.0."""
-        return one_hot_target(code, len(self.classes))
+        found = _with_code(df, self.vocabulary, self.col, "__class")
+        code = F.when(F.col("__class").isNull(), F.raise_error(message)).otherwise(F.col("__class")).cast("int")
+        found = found.withColumn("class", code).drop("__class")
+        return found.withColumn("target", one_hot_target(F.col("class"), self.size))
 
 
 def one_hot_target(code: Column, n: int) -> Column:
-    return F.array(*[F.when(code == F.lit(i), F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(n)])
+    """An array of ``n`` values: 1.0 at the position of the code, else 0.0."""
+    places = F.sequence(F.lit(0), F.lit(n - 1)) if n else F.array().cast("array<int>")
+    return F.transform(places, lambda i: F.when(i == code, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
 def l2_normalize(cols: Sequence[str | Column]) -> Column:
@@ -225,11 +235,6 @@ def l2_normalize_array(arr: Column) -> Column:
         F.transform(arr, lambda x: x / norm))
 
 
-def assemble(cols: Sequence[str]) -> Column:
-    """Stack columns, in order, into one array<double>."""
-    return F.array(*[F.col(c).cast("double") for c in cols])
-
-
 # ---- the wiring layer -------------------------------------------------------
 
 def wiring_sets(edges: Sequence[tuple[int, int]], width: int) -> list[int]:

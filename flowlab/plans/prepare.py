@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlab.functions.columns import binarize, log_magnitude, numeric_columns
-from flowlab.operators.clean import DropNullColumns, drop_null_rows, rename_positional
+from flowlab.operators.clean import DropNullColumns, drop_columns, drop_null_rows, rename_positional
 from flowlab.operators.features import CategoryCodes, EncodeLabel, OneHot, Standardize, l2_normalize_array, \
     vocabulary_frame
 from flowlab.operators.ordering import every_nth, with_positions
@@ -169,7 +169,7 @@ def prepare_ddos19_binary(spark: SparkSession, base_dir: str, every: int = 1, tr
                           test_keep: float = 0.01, seed: int = 1337, k: int = 5,
                           out_dir: str | None = None) -> DataFrame:
     """ddos19 training and test captures: thinned, cleaned, scaled with training moments, balanced, stratified."""
-    both = flows(spark, base_dir, filesets=["ddos19_train", "ddos19_test"]).drop(*DDOS19_DROPPED)
+    both = drop_columns(flows(spark, base_dir, filesets=["ddos19_train", "ddos19_test"]), DDOS19_DROPPED)
     both = cut_lineage(with_positions(both, ["fileset"], ["capture", "line_no"], name="__pos"))
     source = both.filter(F.col("fileset") == "ddos19_train")
     source = every_nth(source, every, position="__pos") if every > 1 else source
@@ -207,7 +207,7 @@ def prepare_iot_binary(spark: SparkSession, base_dir: str, skip: int = 0, limit:
     """
     logs = read_conn_log_table(spark, base_dir)
     sliced = iot_plans.slice_lines(logs, skip, limit, 0).drop("rank") if skip or limit is not None else logs
-    mapped = sliced.withColumn("label", iot_plans.iot_attack(iot_plans.mapped_label("label"))).drop(*IOT_DROPPED)
+    mapped = drop_columns(sliced.withColumn("label", iot_plans.iot_attack(iot_plans.mapped_label("label"))), IOT_DROPPED)
     mapped = mapped.select(*[iot_plans.text_number(c).alias(c) if c in iot_plans.TEXT_NUMBERS else F.col(c)
                              for c in mapped.columns])
     encoder = OneHot(["proto", "conn_state"]).fit(mapped)
@@ -249,7 +249,7 @@ def prepare_unsw_binary(spark: SparkSession, base_dir: str, keep: float = 0.001,
     records = cut_lineage(with_positions(records.withColumn("__all", F.lit(1)), ["__all"], ["shard", "line_no"],
                                          name="row_id"))
     # The attack category is still there when rows with a dash or a null go, and is dropped after.
-    repaired = unsw_plans.repaired_records(records).drop(*UNSW_DROPPED)
+    repaired = drop_columns(unsw_plans.repaired_records(records), UNSW_DROPPED)
     kept_cols = [c for c in repaired.columns if c not in ("shard", "line_no", "row_id", "__all")]
     strings = [f.name for f in repaired.schema.fields if f.name in kept_cols and f.dataType.typeName() == "string"]
     no_dash = None
@@ -285,16 +285,15 @@ def prepare_unsw_multiclass(spark: SparkSession, base_dir: str, out_dir: str | N
     model = Standardize(numeric, []).fit(training)
     codes = CategoryCodes(unsw_plans.CATEGORIES).fit(training)
     classes = EncodeLabel("attack_cat").fit(training)
-    scaled = model.transform(sets, finite_only=False)
-    code = classes.code()
+    scaled = classes.transform(codes.transform(model.transform(sets, finite_only=False)))
     out = scaled.select("set_name", "id",
                         F.array(*[F.col(c).cast("double") for c in numeric],
-                                *[codes.code(c).cast("double") for c in unsw_plans.CATEGORIES]).alias("features"),
-                        code.alias("class"), classes.target(code).alias("target"), F.col("label").cast("int"))
+                                *[F.col(f"{c}_code").cast("double") for c in unsw_plans.CATEGORIES]).alias("features"),
+                        "class", "target", F.col("label").cast("int"))
     root = new_run_dir(out_dir or job_dir(spark, "prepare_unsw_multiclass"))
     write_table(model.moments().coalesce(1), root + "/scaler")
-    write_table(vocabulary_frame(spark, codes.vocab).coalesce(1), root + "/codes")
-    write_names(spark, classes.classes, root + "/classes")
+    write_table(codes.vocabulary, root + "/codes")
+    write_table(classes.vocabulary.select(F.col("code").alias("position"), F.col("value").alias("name")), root + "/classes")
     write_names(spark, numeric + [f"{c}_code" for c in unsw_plans.CATEGORIES], root + "/feature_names")
     write_table(out, root + "/rows", partition_by=["set_name"])
     return spark.read.parquet(root + "/rows").select("set_name", "id", "features", "class", "target", "label")

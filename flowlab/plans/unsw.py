@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlab.functions.columns import clean_text, is_finite, log_magnitude, numeric_columns, replace_pattern
 from flowlab.operators.clean import flag_at_least
-from flowlab.operators.features import (CategoryCodes, EncodeLabel, apply_masks_expr, l2_normalize, vocabulary_frame,
+from flowlab.operators.features import (CategoryCodes, EncodeLabel, apply_masks_expr, l2_normalize,
                                         wiring_masks_expr)
 from flowlab.session import job_dir
 from flowlab.sources.sinks import new_run_dir, write_table
@@ -116,8 +116,8 @@ def category_codes(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     sets = read_table(spark, base_dir, "unsw_sets", ["set_name", "id", *CATEGORIES])
     codes = CategoryCodes(CATEGORIES).fit(sets.filter(F.col("set_name") == "training"))
     path = new_run_dir(out_dir or job_dir(spark, "category_codes"))
-    write_table(vocabulary_frame(spark, codes.vocab).coalesce(1), path + "/vocabulary")
-    return sets.select("set_name", "id", *[codes.code(c).alias(f"{c}_code") for c in CATEGORIES])
+    write_table(codes.vocabulary, path + "/vocabulary")
+    return codes.transform(sets).select("set_name", "id", *[f"{c}_code" for c in CATEGORIES])
 
 
 def _code_sql(c: str) -> str:
@@ -138,8 +138,7 @@ def encode_attack_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     sets = read_table(spark, base_dir, "unsw_sets", ["set_name", "id", "attack_cat"])
     encoder = EncodeLabel("attack_cat").fit(sets.filter(F.col("set_name") == "training"))
-    code = encoder.code()
-    return sets.select("set_name", "id", "attack_cat", code.alias("class"), encoder.target(code).alias("target"))
+    return encoder.transform(sets).select("set_name", "id", "attack_cat", "class", "target")
 
 
 ENCODE_ATTACK_LABELS_SQL = """

@@ -8,7 +8,6 @@ A complete write is marked by Spark's ``_SUCCESS`` file, written at job commit.
 from __future__ import annotations
 
 import hashlib
-import json
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -113,13 +112,3 @@ def write_names(spark: SparkSession, names: Sequence[str], path: str) -> str:
     """Write an ordered name list (for example feature names) as a small table."""
     rows = [(i, n) for i, n in enumerate(names)]
     return write_table(spark.createDataFrame(rows, "position int, name string").coalesce(1), path)
-
-
-def write_json(spark: SparkSession, obj: object, path: str) -> str:
-    """Write small fitted state (moments, vocabularies) as a one-row JSON table."""
-    frame = spark.createDataFrame([(json.dumps(obj, ensure_ascii=False),)], "state string").coalesce(1)
-    return write_table(frame, path, fmt="json")
-
-
-def read_json(spark: SparkSession, path: str) -> object:
-    return json.loads(spark.read.json(path).first()["state"])

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from flowlab.functions.columns import binarize, log_magnitude
 from flowlab.operators import metrics as M
-from flowlab.operators.features import (CategoryCodes, OneHot, Standardize, cosine_interactions, fit_vocabularies,
+from flowlab.operators.clean import cast_columns, drop_columns
+from flowlab.operators.features import (CategoryCodes, EncodeLabel, OneHot, Standardize, cosine_interactions, fit_vocabularies,
                                         l2_normalize)
-from flowlab.operators.ordering import every_nth, with_positions, with_running_sums
+from flowlab.operators.ordering import every_nth, sort_rows, with_positions, with_running_sums
 from flowlab.operators.sampling import split_ordered, split_random, split_stratified
 from flowlab.plans.history import stopping_points
 from flowlab.plans.search import top_k
@@ -82,7 +83,7 @@ def test_l2_and_encoders(spark):
     onehot = OneHot(["p"]).fit(fit)
     assert [tuple(r) for r in apply.select(*onehot.indicators()).collect()] == [(1, 0), (0, 0)]
     codes = CategoryCodes(["p"]).fit(fit)
-    assert [r.c for r in apply.select(codes.code("p").alias("c")).collect()] == [0, -1]
+    assert {r.p: r.p_code for r in codes.transform(apply).collect()} == {"tcp": 0, "icmp": -1}
 
 
 def test_vocabulary_size_is_bounded(spark):
@@ -180,3 +181,28 @@ def test_text_and_table_helpers(spark):
     assert attach_columns(df, right, ["id"]).first().score == 0.9
     both = union_all([df.select("id"), df.select("id", "x")])
     assert sorted((r.source_rank, r.id, r.x) for r in both.collect()) == [(0, 1, None), (1, 1, 0.5)]
+
+
+def test_many_categories_are_coded_by_a_join(spark):
+    """Made-up hosts: more distinct values than a plan could hold as literals."""
+    hosts = spark.range(20_000).select(F.col("id").alias("k"), F.concat(F.lit("host"), F.col("id").cast("string")).alias("h"))
+    rank = {h: i for i, h in enumerate(sorted(f"host{i}" for i in range(20_000)))}
+    codes = CategoryCodes(["h"]).fit(hosts)
+    odd = spark.createDataFrame([(-1, None), (-2, "new")], "k long, h string")
+    got = codes.transform(hosts.union(odd)).toPandas()
+    assert len(got) == 20_002 and all(rank.get(h, -1) == c for h, c in zip(got.h, got.h_code))
+    label = EncodeLabel("h").fit(hosts.where("k < 3"))
+    assert {(r.h, r["class"], tuple(r.target)) for r in label.transform(hosts.where("k in (0, 2)")).collect()} == {
+        ("host0", 0, (1.0, 0.0, 0.0)), ("host2", 2, (0.0, 0.0, 1.0))}
+    with pytest.raises(Exception, match="unseen class in h: host7"):
+        label.transform(hosts.where("k = 7")).collect()
+
+
+def test_columns_are_dropped_cast_and_sorted(spark):
+    df = spark.createDataFrame([(3, 1.5, "c"), (1, 2.5, "a"), (2, 0.5, "b")], "id int, x double, t string")
+    assert drop_columns(df, ["x"]).columns == drop_columns(df, ["x", "y"], missing_ok=True).columns == ["id", "t"]
+    with pytest.raises(KeyError):
+        drop_columns(df, ["y"])
+    assert cast_columns(df, "float").dtypes == [("id", "float"), ("x", "float"), ("t", "string")]
+    assert cast_columns(df, "int", ["x"]).where("x = 2").count() == 1
+    assert {(r.t, r["rank"]) for r in sort_rows(df, ["id"]).collect()} == {("a", 1), ("b", 2), ("c", 3)}

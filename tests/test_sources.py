@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlab.sources import csv as readers
-from flowlab.sources.sinks import is_complete, materialize
+from flowlab.sources.sinks import is_complete, load_splits, materialize, write_splits
 from flowlab.streaming import ingest
 from oracle import assert_matches, duck
 
@@ -109,3 +109,14 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf_small, tmp_path):
     with open(os.path.join(out, "checkpoints", "flows", "offsets", "0")) as f:
         assert ingest.ROCKSDB_STORE in f.read()
     assert spark.conf.get(ingest.STATE_STORE_KEY, None) is None
+
+
+def test_read_csv_and_split_folders(spark, tmp_path):
+    _write(tmp_path / "flows.csv", "id,split,x\n1,train,0.5\n2,test,\n3,train,x\n")
+    assert [tuple(r) for r in readers.read_csv(spark, str(tmp_path / "flows.csv")).collect()] == [
+        ("1", "train", "0.5"), ("2", "test", None), ("3", "train", "x")]
+    typed = readers.read_csv(spark, [str(tmp_path / "flows.csv")], "id long, split string, x string")
+    path = write_splits(typed, str(tmp_path / "splits"))
+    assert load_splits(spark, path).count() == 3
+    train = load_splits(spark, path, ["train"])
+    assert {r.id for r in train.collect()} == {1, 3} and len(train.inputFiles()) >= 1
