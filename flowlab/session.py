@@ -80,17 +80,18 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Write a DataFrame as Parquet to the shared folder and continue from the stored copy.
 
     Long pipelines reuse intermediate results in several branches. Storing them
     once keeps the plan small, lets each branch read only its columns, and means
     that a lost executor's work is read again rather than recomputed from the
-    raw scan. Every call writes a folder of its own.
+    raw scan. Every call writes a folder of its own. ``compression`` names a codec
+    other than the session's, such as a denser one for long texts.
     """
     spark = df.sparkSession
     path = job_dir(spark, "stored", uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
