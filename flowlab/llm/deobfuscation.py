@@ -64,24 +64,25 @@ def decode(surface: str, trigrams: np.ndarray, spelled: bool = False) -> str:
     """The likeliest plain spelling of a disguised word (Viterbi over the lattice of its readings).
 
     A state is the last two letters. ``spelled`` says that single letters are
-    set apart, so a separator may be dropped freely or end a word.
+    set apart, so a separator may be dropped freely or end a word. Letters that
+    the language model does not know stay as they are; repeats of them are dropped.
     """
     states = {(0, 0): (0.0, "")}
     for i, c in enumerate(surface):
         code = int(_CODES[ord(c)]) if ord(c) < 256 else 0
-        moves = []
-        if code:
+        letter, moves = code or c.isalpha(), []
+        if letter:
             moves.append((0.0, code, c))
         elif c in LOOKALIKES:
             cost = MASKED if len(LOOKALIKES[c]) > 2 else LOOKALIKE
             moves += [(cost, LETTERS.index(x) + 1, x) for x in LOOKALIKES[c]]
-        drop = REPEAT if code and i and surface[i - 1] == c else (0.0 if spelled else DROPPED) if not code else None
+        drop = REPEAT if letter and i and surface[i - 1] == c else (0.0 if spelled else DROPPED) if not letter else None
         after: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (cost, word) in states.items():
             steps = [(cost + extra - float(trigrams[a, b, x]), (b, x), word + y) for extra, x, y in moves]
             if drop is not None:
                 steps.append((cost + drop, (a, b), word))
-            if spelled and not code and b:
+            if spelled and not letter and b:
                 steps.append((cost + WORD_END - float(trigrams[a, b, 0]), (b, 0), word + " "))
             for step, state, path in steps:
                 if state not in after or step < after[state][0]:

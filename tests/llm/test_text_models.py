@@ -35,6 +35,13 @@ def test_disguised_words_are_restored(spark, corpus):
     assert restore(plain, trigrams) == plain
 
 
+def test_letters_of_other_alphabets_survive_restoring(spark, corpus):
+    trigrams = letter_trigrams(corpus, "text")
+    assert restore("длиннннный głłłupi", trigrams) == "длиный głupi"
+    word = restore("при3ет", trigrams)
+    assert word.startswith("при") and word.endswith("ет")
+
+
 def test_toxicity(spark, corpus):
     model = fit_toxicity(corpus.drop("toxic"), corpus.where("doc_id >= 100").select("doc_id", "toxic"))
     scored = corpus.where("doc_id < 100").select("toxic", toxicity(model, corpus["text"])["score"].alias("score")).collect()
