@@ -31,6 +31,12 @@ def test_tokens_equal_the_library(pair, text):
     assert own.decode(want) == library.decode(want, skip_special_tokens=False)
 
 
+@needs_file
+def test_characters_of_later_unicode_versions(pair):
+    for text in (":\u058b", "a\u058b", "1\u0558x", "\u1c89", "x\ua7dc"):
+        assert pair[0].encode(text).tolist() == pair[1].encode(text, add_special_tokens=False).ids
+
+
 @needs_file
 def test_documents_keep_their_columns(spark, pair):
     df = spark.createDataFrame([(i, t, "old") for i, t in enumerate(ODD)] + [(1, None, None)], "doc_id long, text string, ids string")
