@@ -84,6 +84,16 @@ def test_window_and_lanes_do_not_change_a_score():
     assert recurrent.score(w, [], 0).shape == (0,)
 
 
+def test_training_reuses_its_working_space():
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(0, 70, n).astype(np.int32) for n in rng.integers(1, 200, 400)]
+    w, moments = recurrent.new_weights(np.ones(70), 66), {}
+    first = recurrent.train(w, texts, 0, 0.01, moments)
+    space = {k: a[2] for k, a in moments.items() if k != "step"}
+    assert recurrent.train(w, texts, 0, 0.01, moments) < first
+    assert all(moments[k][2] is a for k, a in space.items())
+
+
 def test_likelihoods(spark):
     rng = random.Random(2)
     halves = WORDS[:7], WORDS[7:]
