@@ -88,3 +88,16 @@ def test_multiclass_rejects_unseen_class(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(str(base / "unsw_sets.parquet"))
     with pytest.raises(Exception):
         prepare.prepare_unsw_multiclass(spark, str(base)).collect()
+
+
+def test_thinned_flows_get_no_features(spark, odd_dir, monkeypatch):
+    store, stored = prepare.cut_lineage, []
+
+    def recorded(df):
+        stored.append(store(df))
+        return stored[-1]
+
+    monkeypatch.setattr(prepare, "cut_lineage", recorded)
+    rows = prepare.prepare_ids18_binary(spark, odd_dir, keep=0.5)
+    first = next(t for t in stored if "features" in t.columns)
+    assert first.count() == rows.where("split <> 'test' and not synthetic").count()
